@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import marts
+from shoplens.operators import cluster_quality, distributions, marts, segmentation, yearly
 from shoplens.plans.warehouse import Warehouse
 
 
@@ -139,3 +139,181 @@ def mart_customer(spark: SparkSession, folder: str) -> DataFrame:
 def customer_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers are active, at risk, churned or prospects, and what each spent."""
     return marts.customer_status_summary(_wh(spark, folder).mart_customer)
+
+
+# yearly customer panel
+def snapshot_years(spark: SparkSession, folder: str) -> DataFrame:
+    return yearly.snapshot_years(_wh(spark, folder).fulfilled_orders)
+
+
+def rfm_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    return yearly.rfm_snapshots(_wh(spark, folder).fulfilled_orders)
+
+
+def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return yearly.purchase_gaps(_wh(spark, folder).fulfilled_orders)
+
+
+def annual_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    return yearly.annual_behavior(yearly.purchase_gaps(_wh(spark, folder).fulfilled_orders))
+
+
+# segmentation
+def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.rfm_features(_wh(spark, folder).mart_customer)
+
+
+def standardize_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return _scaled(_wh(spark, folder))
+
+
+def _scaled(wh: Warehouse) -> DataFrame:
+    return segmentation.standardize_rfm(segmentation.rfm_features(wh.mart_customer))
+
+
+def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.kmeans_segments(_scaled(_wh(spark, folder)))
+
+
+def lloyd_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.lloyd_segments(_scaled(_wh(spark, folder)))
+
+
+def score_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.score_customers(_wh(spark, folder).mart_customer)
+
+
+def _segmented_mart(wh: Warehouse) -> DataFrame:
+    scores = segmentation.score_customers(wh.mart_customer)
+    return marts.mart_customer(wh.customers, wh.locations, wh.orders, wh.fulfilled_orders, scores)
+
+
+def customer_mart_with_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return _segmented_mart(_wh(spark, folder))
+
+
+def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.segment_summary(_segmented_mart(_wh(spark, folder)))
+
+
+def segment_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    return yearly.segment_centroids(_segmented_mart(_wh(spark, folder)))
+
+
+def _assigned(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    snapshots = yearly.rfm_snapshots(wh.fulfilled_orders)
+    centroids = yearly.segment_centroids(_segmented_mart(wh))
+    return snapshots, yearly.assign_snapshot_segments(snapshots, centroids)
+
+
+def assign_snapshot_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return _assigned(_wh(spark, folder))[1]
+
+
+def segment_movement(spark: SparkSession, folder: str) -> DataFrame:
+    return yearly.segment_movement(_assigned(_wh(spark, folder))[1])
+
+
+def mart_customer_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    snapshots, assigned = _assigned(wh)
+    behavior = yearly.annual_behavior(yearly.purchase_gaps(wh.fulfilled_orders))
+    return yearly.mart_customer_yearly(snapshots, yearly.segment_movement(assigned), behavior)
+
+
+# distributions of the RFM features
+RFM_COLUMNS = ["recency", "frequency", "monetary"]
+
+
+def _rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return segmentation.rfm_features(_wh(spark, folder).mart_customer)
+
+
+def distribution_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.distribution_diagnostics(_rfm(spark, folder), RFM_COLUMNS)
+
+
+def distribution_diagnostics_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.distribution_diagnostics_approx(_rfm(spark, folder), RFM_COLUMNS)
+
+
+def rfm_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.histogram(_rfm(spark, folder), RFM_COLUMNS)
+
+
+def box_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.box_summary(_rfm(spark, folder), RFM_COLUMNS)
+
+
+def skew_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    return distributions.skew_comparison(_rfm(spark, folder))
+
+
+# cluster quality
+class _Clusters:
+    """Standardized RFM points of one folder with the fits a job asks for."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.rfm = _rfm(spark, folder)
+        self.scaled = segmentation.standardize_rfm(self.rfm)
+        self.clusters = segmentation.RfmClusters(self.scaled)
+
+    def labels(self, ks, seed: int = 42) -> DataFrame:
+        fits = self.clusters.fit(ks, [seed])
+        return self.clusters.labels(fits).drop("seed")
+
+
+def silhouette_scores(spark: SparkSession, folder: str) -> DataFrame:
+    c = _Clusters(spark, folder)
+    return cluster_quality.silhouette_scores(cluster_quality.silhouette_sample(c.scaled), c.labels(range(2, 11)))
+
+
+def evaluate_k(spark: SparkSession, folder: str) -> DataFrame:
+    c = _Clusters(spark, folder)
+    labels = c.labels(range(2, 11))
+    sil = cluster_quality.silhouette_scores(cluster_quality.silhouette_sample(c.scaled), labels)
+    return cluster_quality.evaluate_k(labels, c.scaled, sil)
+
+
+def cluster_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return cluster_quality.cluster_shares(_Clusters(spark, folder).labels(range(2, 6)))
+
+
+def silhouette_summary(spark: SparkSession, folder: str) -> DataFrame:
+    c = _Clusters(spark, folder)
+    scores = cluster_quality.silhouette_scores(cluster_quality.silhouette_sample(c.scaled), c.labels(range(2, 6)))
+    return cluster_quality.silhouette_summary(scores)
+
+
+def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    c = _Clusters(spark, folder)
+    return cluster_quality.cluster_profile(c.labels(range(2, 6)), c.rfm)
+
+
+def cluster_flags(spark: SparkSession, folder: str) -> DataFrame:
+    c = _Clusters(spark, folder)
+    return cluster_quality.cluster_flags(cluster_quality.cluster_profile(c.labels(range(2, 6)), c.rfm), c.rfm)
+
+
+def closest_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    c = _Clusters(spark, folder)
+    return cluster_quality.closest_centroids(cluster_quality.centres_table(c.labels(range(2, 6))))
+
+
+def cluster_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    return cluster_quality.cluster_crosswalk(_Clusters(spark, folder).labels(range(2, 6)))
+
+
+def cluster_stability(spark: SparkSession, folder: str, ks=(2, 3), seeds=tuple(range(20))) -> DataFrame:
+    c = _Clusters(spark, folder)
+    fits = c.clusters.fit(ks, seeds)
+    runs = {k: [fits[(k, s)].last_used for s in seeds] for k in ks}
+    vectors = c.clusters.engine.label_arrays(runs)
+    ari = cluster_quality.adjusted_rand_pairs(vectors, len(seeds))
+    return cluster_quality.cluster_stability(ari, len(seeds))
+
+
+def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    scaled = _scaled(wh)
+    return cluster_quality.pca_projection(scaled, segmentation.score_customers(wh.mart_customer))
