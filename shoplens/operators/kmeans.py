@@ -66,6 +66,7 @@ class Fit:
     key: tuple
     k: int
     salt: int
+    group: int | None = None
     centres: np.ndarray | None = None
     counts: np.ndarray | None = None
     checksum: int | None = None
@@ -88,10 +89,12 @@ class BatchKMeans:
     ``points`` has an integer id column and numeric feature columns without NULLs.
     """
 
-    def __init__(self, points: DataFrame, id_col: str, features: list[str]):
+    def __init__(self, points: DataFrame, id_col: str, features: list[str], group_col: str | None = None):
         self.id_col = id_col
         self.features = features
-        self.points = (points.select(F.col(id_col).cast("long").alias("_id"),
+        self.group_col = group_col
+        group = F.col(group_col).cast("int") if group_col else F.lit(0)
+        self.points = (points.select(F.col(id_col).cast("long").alias("_id"), group.alias("_g"),
                                      *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(features)])
                        .persist(StorageLevel.MEMORY_AND_DISK))
         self.dim = len(features)
@@ -109,8 +112,9 @@ class BatchKMeans:
                 if len(pdf) == 0:
                     continue
                 ids = pdf["_id"].to_numpy()
+                groups = pdf["_g"].to_numpy()
                 x = pdf[[f"_x{i}" for i in range(dim)]].to_numpy(dtype=np.float64)
-                out = fn(ids, x)
+                out = fn(ids, x, groups)
                 if out is not None and len(out):
                     yield out
         return self.points.mapInPandas(per_partition, schema)
@@ -120,12 +124,16 @@ class BatchKMeans:
         todo = [(j, f) for j, f in enumerate(fits) if step < f.k]
         if not todo:
             return
-        state = [(j, f.salt, None if f.centres is None else f.centres[:step].copy()) for j, f in todo]
+        state = [(j, f.salt, f.group, None if f.centres is None else f.centres[:step].copy()) for j, f in todo]
         dim = self.dim
 
-        def pick(ids, x):
+        def pick(all_ids, all_x, groups):
             rows = []
-            for j, salt, centres in state:
+            for j, salt, group, centres in state:
+                sel = slice(None) if group is None else groups == group
+                ids, x = all_ids[sel], all_x[sel]
+                if len(ids) == 0:
+                    continue
                 u = _uniform(ids, salt * 1000003 + step)
                 if centres is None or len(centres) == 0:
                     key = u
@@ -164,12 +172,16 @@ class BatchKMeans:
             active = [(j, f) for j, f in enumerate(fits) if not f.converged]
             if not active:
                 break
-            state = [(j, f.centres.copy()) for j, f in active]
+            state = [(j, f.group, f.centres.copy()) for j, f in active]
 
-            def assign(ids, x):
-                w = _checksum_weight(ids)
+            def assign(all_ids, all_x, groups):
                 frames = []
-                for j, centres in state:
+                for j, group, centres in state:
+                    sel = slice(None) if group is None else groups == group
+                    ids, x = all_ids[sel], all_x[sel]
+                    if len(ids) == 0:
+                        continue
+                    w = _checksum_weight(ids)
                     idx, d2 = _nearest(x, centres)
                     k = len(centres)
                     cnt = np.bincount(idx, minlength=k)
@@ -181,7 +193,7 @@ class BatchKMeans:
                     for i in range(dim):
                         frame[f"s{i}"] = sums[:, i]
                     frames.append(pd.DataFrame(frame))
-                return pd.concat(frames, ignore_index=True)
+                return pd.concat(frames, ignore_index=True) if frames else None
 
             schema = ("fit int, cluster int, cnt long, sse double, chk long, "
                       + ", ".join(f"s{i} double" for i in range(dim)))
@@ -242,6 +254,23 @@ class BatchKMeans:
                                *[F.col(f"b.c{i}").alias(f"centre_{i}") for i in range(dim)])
 
 
+    def grouped_labels(self, centres_by_group: dict[int, np.ndarray]) -> DataFrame:
+        """Label every point with the nearest centre of its own group's fit."""
+        spark = self.points.sparkSession
+        dim = self.dim
+        rows = [(int(g), [(ci, *map(float, c)) for ci, c in enumerate(cent)])
+                for g, cent in centres_by_group.items()]
+        st = "struct<cid:int," + ",".join(f"c{i}:double" for i in range(dim)) + ">"
+        table = spark.createDataFrame(rows, f"_g int, centres array<{st}>")
+
+        def dist(c):
+            return sum((F.col(f"_x{i}") - c[f"c{i}"]) ** 2 for i in range(dim))
+
+        best = F.array_min(F.transform("centres", lambda c: F.struct(dist(c).alias("d"), c["cid"].alias("cid"))))
+        return (self.points.join(F.broadcast(table), "_g")
+                .select(F.col("_g").alias(self.group_col or "group"), F.col("_id").alias(self.id_col),
+                        best["cid"].alias("cluster_id")))
+
     def label_arrays(self, runs: dict[int, list[np.ndarray]]) -> DataFrame:
         """Per point and k, the array of its cluster ids under each run's centres.
 
@@ -265,21 +294,26 @@ class BatchKMeans:
 
 
 def best_of_starts(points: BatchKMeans, ks: list[int], seeds: list[int], n_init: int = 20,
-                   max_iter: int = 300) -> dict[tuple[int, int], Fit]:
+                   max_iter: int = 300, groups: list[int] | None = None) -> dict[tuple, Fit]:
     """For every (k, seed), K-Means++ with ``n_init`` starts; keep the lowest
-    within-cluster sum of squares among starts whose clusters are all non-empty."""
-    fits = [Fit(key=(k, seed, s), k=k, salt=(seed * 7919 + k) * 1009 + s)
-            for k in ks for seed in seeds for s in range(n_init)]
+    within-cluster sum of squares among starts whose clusters are all non-empty.
+
+    With ``groups``, every group of points gets its own fits, keyed (k, seed, group).
+    """
+    group_list = groups if groups is not None else [None]
+    fits = [Fit(key=(k, seed, s, g), k=k, salt=(seed * 7919 + k) * 1009 + s, group=g)
+            for g in group_list for k in ks for seed in seeds for s in range(n_init)]
     points.seed_plus_plus(fits)
     points.lloyd(fits, max_iter=max_iter)
-    best: dict[tuple[int, int], Fit] = {}
+    best: dict[tuple, Fit] = {}
     for f in fits:
-        k, seed, _ = f.key
+        k, seed, _, g = f.key
+        key = (k, seed) if groups is None else (k, seed, g)
         full = f.counts is not None and bool((f.counts > 0).all())
-        cur = best.get((k, seed))
+        cur = best.get(key)
         score = (not full, f.inertia)
         if cur is None or score < (not bool((cur.counts > 0).all()), cur.inertia):
-            best[(k, seed)] = f
+            best[key] = f
     return best
 
 

@@ -6,9 +6,13 @@ tables as ``<name>.parquet``, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import cached_property
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import cluster_quality, distributions, marts, segmentation, yearly
+from shoplens.operators import (cluster_quality, distributions, drivers, marts, migration, propensity,
+                                segmentation, yearly)
 from shoplens.plans.warehouse import Warehouse
 
 
@@ -317,3 +321,210 @@ def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     scaled = _scaled(wh)
     return cluster_quality.pca_projection(scaled, segmentation.score_customers(wh.mart_customer))
+
+
+# yearly migration and upgrade drivers
+class _Migration:
+    """The yearly refitted panel of one folder and everything derived from it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.wh = _wh(spark, folder)
+        self.snapshots = yearly.rfm_snapshots(self.wh.fulfilled_orders)
+
+    @cached_property
+    def panel(self) -> DataFrame:
+        return migration.refit_yearly_segments(self.snapshots).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def transitions(self) -> DataFrame:
+        return migration.segment_transitions(self.panel)
+
+    @cached_property
+    def benchmarks(self) -> DataFrame:
+        return migration.mid_value_benchmarks(self.panel)
+
+    @cached_property
+    def comparison(self) -> DataFrame:
+        return drivers.comparison_panel(self.transitions, self.benchmarks, self.panel)
+
+    @cached_property
+    def gaps(self) -> DataFrame:
+        return yearly.purchase_gaps(self.wh.fulfilled_orders)
+
+    @cached_property
+    def features(self) -> DataFrame:
+        wh = self.wh
+        behavior = drivers.order_behavior(wh.order_lines, self.gaps)
+        breadth = drivers.product_breadth(wh.order_lines, wh.products)
+        active = drivers.active_years(wh.fulfilled_orders, self.snapshots)
+        return drivers.feature_panel(self.comparison, behavior, breadth, active,
+                                     wh.mart_customer).persist(StorageLevel.MEMORY_AND_DISK)
+
+    @cached_property
+    def long(self) -> DataFrame:
+        return drivers.long_features(self.features)
+
+    @cached_property
+    def compared(self) -> DataFrame:
+        return drivers.compare_features(drivers.group_descriptives(self.long), drivers.welch_tests(self.long),
+                                        drivers.mann_whitney(self.long))
+
+    def top_features(self) -> list[str]:
+        return [r["feature"] for r in self.compared.where("is_top").select("feature").collect()]
+
+    @cached_property
+    def yearly_effects(self) -> DataFrame:
+        return drivers.yearly_effects(self.features, self.top_features())
+
+    @cached_property
+    def model(self):
+        return propensity.fit_upgrade_model(self.features)
+
+    @cached_property
+    def panel_lines(self) -> DataFrame:
+        return drivers.panel_lines(self.comparison, self.wh.order_lines, self.wh.products)
+
+
+def refit_yearly_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return _Migration(spark, folder).panel
+
+
+def annual_segment_share(spark: SparkSession, folder: str) -> DataFrame:
+    return migration.annual_segment_share(_Migration(spark, folder).panel)
+
+
+def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return _Migration(spark, folder).transitions
+
+
+def migration_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return migration.migration_matrix(_Migration(spark, folder).transitions)
+
+
+def migration_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return migration.migration_rates(_Migration(spark, folder).transitions)
+
+
+def segment_migration_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return migration.segment_migration_rates(_Migration(spark, folder).transitions)
+
+
+def mid_value_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    return _Migration(spark, folder).benchmarks
+
+
+def migration_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    m = _Migration(spark, folder)
+    return migration.migration_candidates(m.transitions, m.benchmarks)
+
+
+def candidate_counts(spark: SparkSession, folder: str) -> DataFrame:
+    m = _Migration(spark, folder)
+    return migration.candidate_counts(migration.migration_candidates(m.transitions, m.benchmarks), m.transitions)
+
+
+def comparison_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return _Migration(spark, folder).comparison
+
+
+def panel_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.panel_audit(_Migration(spark, folder).comparison)
+
+
+def order_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return drivers.order_behavior(wh.order_lines, yearly.purchase_gaps(wh.fulfilled_orders))
+
+
+def product_breadth(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return drivers.product_breadth(wh.order_lines, wh.products)
+
+
+def active_years(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return drivers.active_years(wh.fulfilled_orders, yearly.rfm_snapshots(wh.fulfilled_orders))
+
+
+def feature_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return _Migration(spark, folder).features
+
+
+def group_descriptives(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.group_descriptives(_Migration(spark, folder).long)
+
+
+def welch_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.welch_tests(_Migration(spark, folder).long)
+
+
+def mann_whitney_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.mann_whitney(_Migration(spark, folder).long)
+
+
+def compare_features(spark: SparkSession, folder: str) -> DataFrame:
+    return _Migration(spark, folder).compared
+
+
+def purchase_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    m = _Migration(spark, folder)
+    return drivers.purchase_cadence(m.comparison, m.gaps)
+
+
+def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.top_categories(_Migration(spark, folder).panel_lines)
+
+
+def category_penetration(spark: SparkSession, folder: str) -> DataFrame:
+    m = _Migration(spark, folder)
+    return drivers.category_penetration(m.comparison, m.panel_lines)
+
+
+def category_tests(spark: SparkSession, folder: str) -> DataFrame:
+    m = _Migration(spark, folder)
+    return drivers.category_tests(drivers.category_penetration(m.comparison, m.panel_lines))
+
+
+def categorical_association(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.categorical_association(_Migration(spark, folder).features)
+
+
+def yearly_effects(spark: SparkSession, folder: str) -> DataFrame:
+    return _Migration(spark, folder).yearly_effects
+
+
+def effect_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    m = _Migration(spark, folder)
+    return drivers.effect_consistency(m.yearly_effects, m.compared)
+
+
+# upgrade propensity
+def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    return propensity.impute_median(_Migration(spark, folder).features)
+
+
+def variance_inflation(spark: SparkSession, folder: str) -> DataFrame:
+    return propensity.variance_inflation(propensity.impute_median(_Migration(spark, folder).features))
+
+
+def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
+    return propensity.temporal_split(_Migration(spark, folder).features)
+
+
+def upgrade_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    return _Migration(spark, folder).model[1]
+
+
+def classifier_report(spark: SparkSession, folder: str) -> DataFrame:
+    model, scores, _ = _Migration(spark, folder).model
+    return propensity.classifier_report(model, scores)
+
+
+def coefficient_report(spark: SparkSession, folder: str) -> DataFrame:
+    return propensity.coefficient_report(spark, _Migration(spark, folder).model[0])
+
+
+def intervention_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    m = _Migration(spark, folder)
+    return propensity.intervention_candidates(m.model[1], m.features)[0]
