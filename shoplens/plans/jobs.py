@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (cluster_quality, distributions, drivers, marts, migration, propensity,
-                                segmentation, yearly)
+                                quality, segmentation, yearly)
 from shoplens.plans.warehouse import Warehouse
 
 
@@ -528,3 +528,121 @@ def coefficient_report(spark: SparkSession, folder: str) -> DataFrame:
 def intervention_candidates(spark: SparkSession, folder: str) -> DataFrame:
     m = _Migration(spark, folder)
     return propensity.intervention_candidates(m.model[1], m.features)[0]
+
+
+# data-quality checks
+def _staged(wh: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "stage_customers": wh.customers, "stage_locations": wh.locations, "stage_products": wh.products,
+        "stage_orders": wh.orders, "stage_order_items": wh.order_items, "stage_payments": wh.payments,
+        "stage_shipments": wh.shipments, "stage_returns": wh.returns, "stage_reviews": wh.reviews,
+        "stage_inventory": wh.inventory, "stage_web_traffic": wh.web_traffic, "stage_promotions": wh.promotions,
+    }
+
+
+def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_keys(_staged(_wh(spark, folder)))
+
+
+def negative_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.negative_counts(_staged(_wh(spark, folder)))
+
+
+def range_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.range_counts(_staged(_wh(spark, folder)))
+
+
+def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.not_null_counts(_staged(_wh(spark, folder)))
+
+
+def unique_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unique_violations(_staged(_wh(spark, folder)))
+
+
+def accepted_value_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.accepted_value_violations(_staged(_wh(spark, folder)))
+
+
+def _grain_models(wh: Warehouse) -> dict:
+    return {
+        "customer_metrics": (wh.customer_metrics, ("customer_id",)),
+        "order_lines": (wh.order_lines, ("order_id", "product_id")),
+        "orders_enriched": (wh.orders_enriched, ("order_id",)),
+        "fact_sales": (wh.fact_sales, ("sales_key",)),
+        "fact_inventory_snapshot": (wh.fact_inventory_snapshot, ("snapshot_date_key", "product_key")),
+        "fact_web_traffic": (wh.fact_web_traffic, ("date_key", "traffic_source_key")),
+    }
+
+
+def grain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.grain_violations(_grain_models(_wh(spark, folder)))
+
+
+def exact_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.exact_duplicates(_wh(spark, folder).order_items)
+
+
+def excess_discounts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.excess_discounts(_wh(spark, folder).order_items)
+
+
+def date_order_violations(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.date_order_violations(wh.returns, wh.shipments, wh.orders)
+
+
+def traffic_violations(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.traffic_violations(wh.web_traffic, wh.fact_web_traffic)
+
+
+def sales_identity_violations(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.sales_identity_violations(wh.order_lines, wh.fact_sales)
+
+
+def status_flag_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.status_flag_violations(_wh(spark, folder).orders_enriched)
+
+
+def customer_metric_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_metric_violations(_wh(spark, folder).customer_metrics)
+
+
+def reconcile_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.reconcile_order_lines(wh.order_items, wh.order_lines, wh.fact_sales)
+
+
+def reconcile_orders(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.reconcile_orders(wh.orders_enriched, wh.fact_order)
+
+
+def reconcile_customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return quality.reconcile_customer_revenue(wh.customer_metrics, wh.order_lines)
+
+
+def calendar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.calendar_gaps(_wh(spark, folder).dim_date)
+
+
+def key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_audit(_wh(spark, folder).customers, "customer_id", "acquisition_channel")
+
+
+def validate_required(spark: SparkSession, folder: str) -> DataFrame:
+    """The validation report of staged orders: the first failing check, or 'ok'.
+
+    ``quality.validate`` is the loud variant that raises on a failing check.
+    """
+    return quality.validation_report(_wh(spark, folder).orders,
+                                     ["order_id", "order_date", "customer_id", "order_status"],
+                                     ["order_id", "order_date"], ["order_id"])
+
+
+def warehouse_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.plans.audit import quality_audit
+    return quality_audit(_wh(spark, folder))
