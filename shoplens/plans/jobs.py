@@ -646,3 +646,37 @@ def validate_required(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     from shoplens.plans.audit import quality_audit
     return quality_audit(_wh(spark, folder))
+
+
+# pipelines and studies
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish all warehouse tables below the session's warehouse folder."""
+    from shoplens.plans import pipelines
+    return pipelines.build_warehouse(_wh(spark, folder), pipelines.warehouse_root(spark))
+
+
+def export_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, then export its dimension, fact and mart tables."""
+    from shoplens.plans import pipelines
+    root = pipelines.warehouse_root(spark)
+    pipelines.build_warehouse(_wh(spark, folder), root)
+    return pipelines.export_published_marts(spark, root, pipelines.warehouse_root(spark, "shoplens_exports"))
+
+
+def parameterized_mart_query(spark: SparkSession, folder: str, sql: str | None = None,
+                             params: dict | None = None) -> DataFrame:
+    from shoplens.plans import pipelines
+    wh = _wh(spark, folder)
+    tables = {"fact_sales": wh.fact_sales, "dim_product": wh.dim_product, "mart_customer": wh.mart_customer}
+    return pipelines.run_query(spark, tables, sql or pipelines.ANALYST_QUERY,
+                               params or {"from_date_key": 20220101, "min_revenue": 0.0})
+
+
+def segmentation_study(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.plans import pipelines
+    return pipelines.segmentation_study(spark, _wh(spark, folder))
+
+
+def migration_study(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.plans import pipelines
+    return pipelines.migration_study(spark, _Migration(spark, folder))
