@@ -39,6 +39,9 @@ ship_module(__name__)
 # are added up by a Spark aggregation instead of on the driver.
 DRIVER_SUM_LIMIT = 200_000
 
+# Target number of points per cached partition.
+ROWS_PER_PARTITION = 250_000
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """splitmix64 finalizer: a well-spread 64-bit hash of unsigned integers."""
@@ -94,9 +97,14 @@ class BatchKMeans:
         self.features = features
         self.group_col = group_col
         group = F.col(group_col).cast("int") if group_col else F.lit(0)
-        self.points = (points.select(F.col(id_col).cast("long").alias("_id"), group.alias("_g"),
-                                     *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(features)])
-                       .persist(StorageLevel.MEMORY_AND_DISK))
+        selected = points.select(F.col(id_col).cast("long").alias("_id"), group.alias("_g"),
+                                 *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(features)])
+        # Every iteration is one job over the cached points: size the partitions by
+        # rows so that small inputs run as few tasks and large ones use the cluster.
+        rows = selected.count()
+        parallelism = points.sparkSession.sparkContext.defaultParallelism
+        parts = max(1, min(parallelism * 4, -(-rows // ROWS_PER_PARTITION)))
+        self.points = selected.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
         self.dim = len(features)
         self.partitions = self.points.rdd.getNumPartitions()
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.operators import enrich_sql, staging_sql, star_sql
+from shoplens.operators import enrich_sql, quality_sql, staging_sql, star_sql, yearly_sql
 from shoplens.plans import jobs
 from tests.conftest import compare_with_sql
 
@@ -26,6 +26,20 @@ CASES = {
     "fact_inventory_snapshot": star_sql.FACT_INVENTORY_SNAPSHOT_SQL,
     "fact_web_traffic": star_sql.FACT_WEB_TRAFFIC_SQL,
     "bridge_sales_promotion": star_sql.BRIDGE_SALES_PROMOTION_SQL,
+    "snapshot_years": yearly_sql.SNAPSHOT_YEARS_SQL,
+    "rfm_snapshots": yearly_sql.RFM_SNAPSHOTS_SQL,
+    "purchase_gaps": yearly_sql.PURCHASE_GAPS_SQL,
+    "annual_behavior": yearly_sql.ANNUAL_BEHAVIOR_SQL,
+    "not_null_violations": quality_sql.NOT_NULL_VIOLATIONS_SQL,
+    "negative_values": quality_sql.NEGATIVE_VALUES_SQL,
+    "range_violations": quality_sql.RANGE_VIOLATIONS_SQL,
+    "accepted_value_violations": quality_sql.ACCEPTED_VALUE_VIOLATIONS_SQL,
+    "exact_duplicate_lines": quality_sql.EXACT_DUPLICATE_LINES_SQL,
+    "excess_discounts": quality_sql.EXCESS_DISCOUNTS_SQL,
+    "date_order_violations": quality_sql.DATE_ORDER_VIOLATIONS_SQL,
+    "traffic_violations": quality_sql.TRAFFIC_VIOLATIONS_SQL,
+    "sales_identity_violations": quality_sql.SALES_IDENTITY_VIOLATIONS_SQL,
+    "status_flag_violations": quality_sql.STATUS_FLAG_VIOLATIONS_SQL,
 }
 
 
