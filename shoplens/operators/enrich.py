@@ -16,6 +16,16 @@ RETURNED = "returned"
 FULFILLED = (COMPLETED, RETURNED)
 
 
+def copies_once(df: DataFrame, key: list[str]) -> DataFrame:
+    """Remove exact repeats of a table whose rows are copies whenever their key is equal.
+
+    For such tables one row per key is the same as one row per distinct row, and
+    deduplicating on the key alone hash-partitions the result by that key, which
+    the following join on the key reuses instead of shuffling again.
+    """
+    return df.dropDuplicates(key)
+
+
 def status_flags(status: str = "order_status") -> list:
     """Completed, returned and fulfilled flags; NULL when the status is NULL."""
     s = F.col(status)
@@ -38,7 +48,8 @@ def order_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
              .agg(F.sum("quantity").alias("quantity"),
                   F.sum(F.col("unit_price") * F.col("quantity")).alias("gross_sales"),
                   F.sum("discount_amount").alias("discount_amount")))
-    order_attrs = orders.select("order_id", "order_date", "customer_id", "zip", "order_status").distinct()
+    order_attrs = copies_once(orders.select("order_id", "order_date", "customer_id", "zip", "order_status"),
+                              ["order_id"])
     product_cost = products.select("product_id", "cogs").distinct()
     joined = (lines.join(order_attrs, "order_id")
               .join(product_cost, "product_id"))
@@ -60,12 +71,12 @@ def order_lines(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
 
 def orders_enriched(orders: DataFrame, payments: DataFrame, shipments: DataFrame) -> DataFrame:
     """Every distinct order with its payment, shipment, delivery time and flags."""
-    order_rows = orders.distinct()
+    order_rows = copies_once(orders, ["order_id"])
     paid = (payments.distinct().groupBy("order_id")
             .agg(F.sum("payment_value").alias("payment_value"),
                  F.max("installments").alias("installments"),
                  F.min("payment_method").alias("paid_method")))
-    shipped = shipments.distinct().select("order_id", "ship_date", "delivery_date", "shipping_fee")
+    shipped = copies_once(shipments, ["order_id"]).select("order_id", "ship_date", "delivery_date", "shipping_fee")
     joined = order_rows.join(paid, "order_id", "left").join(shipped, "order_id", "left")
     return joined.select(
         "order_id", "order_date", "ship_date", "delivery_date", "customer_id", "zip",
@@ -112,8 +123,8 @@ def customer_metrics(customers: DataFrame, enriched_orders: DataFrame, lines: Da
                   F.sum("p").alias("lifetime_gross_profit"),
                   F.avg("n").alias("average_order_value")))
     ref = F.broadcast(reference_date(enriched_orders))
-    base = customers.distinct().select("customer_id", "signup_date", "gender", "age_group",
-                                       "acquisition_channel")
+    base = copies_once(customers, ["customer_id"]).select("customer_id", "signup_date", "gender", "age_group",
+                                                          "acquisition_channel")
     joined = (base.join(per_customer, "customer_id", "left")
               .join(value, "customer_id", "left")
               .crossJoin(ref))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from shoplens.operators.enrich import reference_date
+from shoplens.operators.enrich import copies_once, reference_date
 
 STATUSES = ("active", "at_risk", "churned", "prospect")
 ACTIVE_DAYS = 30
@@ -36,7 +36,7 @@ def mart_customer(customers: DataFrame, locations: DataFrame, orders: DataFrame,
                     F.sum("revenue").alias("total_revenue"),
                     F.avg("revenue").alias("average_order_value")))
     ref = F.broadcast(reference_date(orders))
-    base = customers.distinct()
+    base = copies_once(customers, ["customer_id"])
     joined = (base.join(location_by_zip(locations).withColumnRenamed("city", "loc_city"), "zip", "left")
               .join(history, "customer_id", "left")
               .crossJoin(ref))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 from shoplens.functions.keys import date_key, hash_key
+from shoplens.operators.enrich import copies_once
 
 
 def _bounds(df: DataFrame, *cols: str) -> DataFrame:
@@ -48,7 +49,7 @@ def dim_date(customers: DataFrame, orders: DataFrame, shipments: DataFrame, retu
 
 
 def dim_customer(customers: DataFrame) -> DataFrame:
-    return customers.distinct().select(
+    return copies_once(customers, ["customer_id"]).select(
         F.col("customer_id").alias("customer_key"), "customer_id", "signup_date", "gender",
         "age_group", "acquisition_channel")
 
@@ -105,8 +106,8 @@ def fact_order(enriched_orders: DataFrame) -> DataFrame:
 
 def fact_return(returns: DataFrame, orders: DataFrame) -> DataFrame:
     """Returns whose order exists, with the order's customer and zip."""
-    order_keys = orders.select("order_id", "customer_id", "zip").distinct()
-    joined = returns.distinct().join(order_keys, "order_id")
+    order_keys = copies_once(orders.select("order_id", "customer_id", "zip"), ["order_id"])
+    joined = copies_once(returns, ["return_id"]).join(order_keys, "order_id")
     return joined.select(
         hash_key("return_id").alias("return_key"),
         hash_key("order_id").alias("order_key"),
@@ -120,7 +121,7 @@ def fact_return(returns: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def fact_inventory_snapshot(inventory: DataFrame) -> DataFrame:
-    return inventory.distinct().select(
+    return copies_once(inventory, ["snapshot_date", "product_id"]).select(
         hash_key("snapshot_date", "product_id").alias("inventory_snapshot_key"),
         date_key("snapshot_date").alias("snapshot_date_key"),
         F.col("product_id").alias("product_key"),
