@@ -1,7 +1,7 @@
 """Reference SQL of the data-quality checks."""
 
 from shoplens.operators.enrich_sql import CTES, LINE_INPUTS
-from shoplens.operators.quality import ALLOWED_VALUES, NON_NEGATIVE, RANGES, REQUIRED
+from shoplens.operators.quality import ALLOWED_VALUES, NON_NEGATIVE, RANGES, RELATIONS, REQUIRED, UNIQUE_KEYS
 from shoplens.operators.sqltext import with_ctes
 from shoplens.operators.star_sql import FACT_SALES_BODY, FACT_WEB_TRAFFIC_BODY
 
@@ -74,3 +74,64 @@ SELECT order_id, order_status, is_completed_order, is_returned_order, is_fulfill
 WHERE is_completed_order <> (order_status = 'delivered') OR is_returned_order <> (order_status = 'returned')
    OR is_fulfilled_order <> (order_status IN ('delivered', 'returned'))""")
 
+
+_KEY_TEXT = "concat_ws('|', {})"
+
+
+def _key_text(cols) -> str:
+    return _KEY_TEXT.format(", ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c in cols))
+
+
+ORPHAN_KEYS_SQL = with_ctes(CTES, _ALL_STAGED, "\nUNION ALL ".join(
+    f"SELECT '{child.removeprefix('stage_')}' AS child_table, '{col}' AS child_column, "
+    f"CAST({col} AS VARCHAR) AS key_value, CAST(COUNT(*) AS BIGINT) AS row_count FROM {child} "
+    f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {field} FROM {parent} WHERE {field} IS NOT NULL) "
+    f"GROUP BY {col}"
+    for child, col, parent, field in RELATIONS))
+
+UNIQUE_VIOLATIONS_SQL = with_ctes(CTES, _ALL_STAGED, "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, {_key_text(keys)} AS key_value, CAST(COUNT(*) AS BIGINT) AS row_count "
+    f"FROM {t} WHERE {' AND '.join(f'{k} IS NOT NULL' for k in keys)} GROUP BY {', '.join(keys)} "
+    f"HAVING COUNT(*) > 1"
+    for t, keys in UNIQUE_KEYS.items()))
+
+CUSTOMER_METRIC_VIOLATIONS_SQL = with_ctes(
+    CTES, ["stage_customers", "stage_payments", "stage_shipments", *LINE_INPUTS, "orders_enriched",
+           "customer_metrics"], """
+SELECT customer_id, rule FROM (
+  SELECT customer_id, CASE
+    WHEN completed_order_count > total_order_count OR returned_order_count > total_order_count
+      OR cancelled_order_count > total_order_count THEN 'status_count_above_total'
+    WHEN is_repeat_customer <> (completed_order_count > 1) THEN 'repeat_flag'
+    WHEN days_since_latest_order <> (reference_date - latest_order_date) THEN 'recency'
+    WHEN abs(cancellation_rate - CAST(cancelled_order_count AS DOUBLE) / nullif(total_order_count, 0)) > 1e-6
+      THEN 'cancellation_rate'
+    WHEN cancellation_rate <> 0 AND total_order_count = 0 THEN 'cancellation_without_orders'
+  END AS rule FROM customer_metrics)
+WHERE rule IS NOT NULL""")
+
+RECONCILE_CUSTOMER_REVENUE_SQL = with_ctes(
+    CTES, ["stage_customers", "stage_payments", "stage_shipments", *LINE_INPUTS, "orders_enriched",
+           "customer_metrics"], """
+, fresh AS (SELECT customer_id, SUM(quantity) AS q, SUM(gross_sales) AS g, SUM(net_sales) AS n,
+                   SUM(gross_profit) AS p
+            FROM order_lines WHERE is_completed_order GROUP BY customer_id),
+j AS (SELECT m.*, coalesce(CAST(f.q AS DOUBLE), 0.0) AS lq, coalesce(f.g, 0.0) AS lg,
+             coalesce(f.n, 0.0) AS ln_, coalesce(f.p, 0.0) AS lp
+      FROM customer_metrics m LEFT JOIN fresh f ON m.customer_id = f.customer_id)
+SELECT customer_id, measure, metric_value, line_value FROM (
+  SELECT customer_id,
+    CASE WHEN CAST(lifetime_order_quantity AS DOUBLE) <> lq THEN 'lifetime_order_quantity'
+         WHEN abs(lifetime_gross_sales - lg) > 0.01 THEN 'lifetime_gross_sales'
+         WHEN abs(lifetime_net_sales - ln_) > 0.01 THEN 'lifetime_net_sales'
+         WHEN abs(lifetime_gross_profit - lp) > 0.01 THEN 'lifetime_gross_profit' END AS measure,
+    CASE WHEN CAST(lifetime_order_quantity AS DOUBLE) <> lq THEN CAST(lifetime_order_quantity AS DOUBLE)
+         WHEN abs(lifetime_gross_sales - lg) > 0.01 THEN lifetime_gross_sales
+         WHEN abs(lifetime_net_sales - ln_) > 0.01 THEN lifetime_net_sales
+         WHEN abs(lifetime_gross_profit - lp) > 0.01 THEN lifetime_gross_profit END AS metric_value,
+    CASE WHEN CAST(lifetime_order_quantity AS DOUBLE) <> lq THEN lq
+         WHEN abs(lifetime_gross_sales - lg) > 0.01 THEN lg
+         WHEN abs(lifetime_net_sales - ln_) > 0.01 THEN ln_
+         WHEN abs(lifetime_gross_profit - lp) > 0.01 THEN lp END AS line_value
+  FROM j)
+WHERE measure IS NOT NULL""")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.operators import enrich_sql, quality_sql, staging_sql, star_sql, yearly_sql
+from shoplens.operators import enrich_sql, quality_sql, segmentation_sql, staging_sql, star_sql, yearly_sql
 from shoplens.plans import jobs
 from tests.conftest import compare_with_sql
 
@@ -40,6 +40,12 @@ CASES = {
     "traffic_violations": quality_sql.TRAFFIC_VIOLATIONS_SQL,
     "sales_identity_violations": quality_sql.SALES_IDENTITY_VIOLATIONS_SQL,
     "status_flag_violations": quality_sql.STATUS_FLAG_VIOLATIONS_SQL,
+    "orphan_keys": quality_sql.ORPHAN_KEYS_SQL,
+    "unique_violations": quality_sql.UNIQUE_VIOLATIONS_SQL,
+    "customer_metric_violations": quality_sql.CUSTOMER_METRIC_VIOLATIONS_SQL,
+    "reconcile_customer_revenue": quality_sql.RECONCILE_CUSTOMER_REVENUE_SQL,
+    "rfm_features": segmentation_sql.RFM_FEATURES_SQL,
+    "standardize_rfm": segmentation_sql.STANDARDIZE_RFM_SQL,
 }
 
 
