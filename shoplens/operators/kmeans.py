@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shoplens.functions.shipping import ship_module
 from shoplens.functions.windows import global_rank
+from shoplens.session import cut_lineage
 
 ship_module(__name__)
 
@@ -104,7 +105,9 @@ class BatchKMeans:
         rows = selected.count()
         parallelism = points.sparkSession.sparkContext.defaultParallelism
         parts = max(1, min(parallelism * 4, -(-rows // ROWS_PER_PARTITION)))
-        self.points = selected.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        # The points are stored with a short plan, so that each iteration plans in
+        # constant time instead of re-analysing the history of the features.
+        self.points = cut_lineage(selected.repartition(parts)).persist(StorageLevel.MEMORY_AND_DISK)
         self.dim = len(features)
         self.partitions = self.points.rdd.getNumPartitions()
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import (cluster_quality, distributions, drivers, marts, migration, propensity,
                                 quality, segmentation, yearly)
 from shoplens.plans.warehouse import Warehouse
+from shoplens.session import cut_lineage
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -188,7 +189,7 @@ def score_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _segmented_mart(wh: Warehouse) -> DataFrame:
-    scores = segmentation.score_customers(wh.mart_customer)
+    scores = cut_lineage(segmentation.score_customers(wh.mart_customer))
     return marts.mart_customer(wh.customers, wh.locations, wh.orders, wh.fulfilled_orders, scores)
 
 
@@ -334,7 +335,7 @@ class _Migration:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return migration.refit_yearly_segments(self.snapshots).persist(StorageLevel.MEMORY_AND_DISK)
+        return cut_lineage(migration.refit_yearly_segments(self.snapshots))
 
     @cached_property
     def transitions(self) -> DataFrame:
@@ -346,7 +347,7 @@ class _Migration:
 
     @cached_property
     def comparison(self) -> DataFrame:
-        return drivers.comparison_panel(self.transitions, self.benchmarks, self.panel)
+        return cut_lineage(drivers.comparison_panel(self.transitions, self.benchmarks, self.panel))
 
     @cached_property
     def gaps(self) -> DataFrame:
@@ -358,8 +359,7 @@ class _Migration:
         behavior = drivers.order_behavior(wh.order_lines, self.gaps)
         breadth = drivers.product_breadth(wh.order_lines, wh.products)
         active = drivers.active_years(wh.fulfilled_orders, self.snapshots)
-        return drivers.feature_panel(self.comparison, behavior, breadth, active,
-                                     wh.mart_customer).persist(StorageLevel.MEMORY_AND_DISK)
+        return cut_lineage(drivers.feature_panel(self.comparison, behavior, breadth, active, wh.mart_customer))
 
     @cached_property
     def long(self) -> DataFrame:
@@ -367,8 +367,8 @@ class _Migration:
 
     @cached_property
     def compared(self) -> DataFrame:
-        return drivers.compare_features(drivers.group_descriptives(self.long), drivers.welch_tests(self.long),
-                                        drivers.mann_whitney(self.long))
+        return cut_lineage(drivers.compare_features(drivers.group_descriptives(self.long),
+                                                    drivers.welch_tests(self.long), drivers.mann_whitney(self.long)))
 
     def top_features(self) -> list[str]:
         return [r["feature"] for r in self.compared.where("is_top").select("feature").collect()]

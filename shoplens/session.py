@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution with skew-join
 # splitting, and no web UI.
@@ -61,3 +61,25 @@ def ensure_checkpoint_dir(spark: SparkSession, folder: str) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` and continue from the stored rows with a fresh, short plan.
+
+    Long analyses re-plan their whole history on every action; cutting it keeps
+    planning time flat.  The rows are stored reliably: as a checkpoint in the
+    shared folder named by ``spark.checkpoint.dir``, or, where the session names
+    none, as a Parquet table below the session's warehouse folder.  Either way a
+    lost executor does not lose them.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    path = (f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shoplens_work/"
+            f"{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
