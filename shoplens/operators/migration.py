@@ -25,7 +25,8 @@ def refit_yearly_segments(snapshots: DataFrame, seed: int = 42, n_init: int = 20
     year and every iteration is a single pass over all snapshots.
     """
     features = snapshots.select("customer_id", "year", F.col("recency").cast("double").alias("recency"),
-                                "log_frequency", "log_monetary")
+                                "log_frequency", "log_monetary").where(
+        F.col("recency").isNotNull() & F.col("log_frequency").isNotNull() & F.col("log_monetary").isNotNull())
     scaled = standardize(features, {"recency": "zr", "log_frequency": "zf", "log_monetary": "zm"},
                          ["customer_id", "year"], by=["year"])
     engine = BatchKMeans(scaled, "customer_id", ["zr", "zf", "zm"], group_col="year")

@@ -26,6 +26,17 @@ def rfm_features(mart: DataFrame) -> DataFrame:
         F.log1p(F.col("total_revenue")).alias("log_monetary"))
 
 
+def clusterable(rfm: DataFrame) -> DataFrame:
+    """Customers whose three clustering features are defined.
+
+    ln(1 + monetary) has no value when discounts push a customer's net revenue
+    below -1; such customers cannot be placed in the feature space and are left
+    unscored instead of being given invented values.
+    """
+    return rfm.where(F.col("recency").isNotNull() & F.col("log_frequency").isNotNull()
+                     & F.col("log_monetary").isNotNull())
+
+
 def standardize(df: DataFrame, columns: dict[str, str], keep: list[str], by: list[str] | None = None) -> DataFrame:
     """Population z-scores of ``columns`` (source -> output name), optionally per group.
 
@@ -117,7 +128,7 @@ def lloyd_segments(scaled: DataFrame, k: int = 3, max_iter: int = 100) -> DataFr
 def score_customers(mart: DataFrame, scored_at: dt.datetime | None = None, seed: int = 42,
                     n_init: int = 20) -> DataFrame:
     """Low, Mid and High value segments of buying customers from a three-cluster fit."""
-    scaled = standardize_rfm(rfm_features(mart))
+    scaled = standardize_rfm(clusterable(rfm_features(mart)))
     clusters = RfmClusters(scaled)
     fit = clusters.fit([3], [seed], n_init=n_init)[(3, seed)]
     names = segment_names(fit.last_used)

@@ -51,7 +51,15 @@ def _row_count(df: DataFrame, layer: str, table: str, column: str | None, rule:
         F.lit(rule).alias("rule"), F.col("failure_count").cast("bigint"))
 
 
+# Layers the audit reads many times, stored once before the checks run.
+MATERIALIZED = ("customers", "locations", "products", "orders", "order_items", "payments", "shipments", "returns",
+                "reviews", "inventory", "web_traffic", "promotions", "order_lines", "orders_enriched",
+                "customer_metrics", "fact_sales", "fact_order", "fact_web_traffic", "fact_inventory_snapshot",
+                "dim_date", "mart_customer")
+
+
 def quality_audit(wh: Warehouse) -> DataFrame:
+    wh.materialize(list(MATERIALIZED))
     staged = {
         "stage_customers": wh.customers, "stage_locations": wh.locations, "stage_products": wh.products,
         "stage_orders": wh.orders, "stage_order_items": wh.order_items, "stage_payments": wh.payments,

@@ -169,11 +169,13 @@ def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    return _scaled(_wh(spark, folder))
+    """Population z-scores of every buying customer; fails if a feature is undefined."""
+    return segmentation.standardize_rfm(segmentation.rfm_features(_wh(spark, folder).mart_customer))
 
 
 def _scaled(wh: Warehouse) -> DataFrame:
-    return segmentation.standardize_rfm(segmentation.rfm_features(wh.mart_customer))
+    """z-scores of the customers whose features are defined, the input of every fit."""
+    return segmentation.standardize_rfm(segmentation.clusterable(segmentation.rfm_features(wh.mart_customer)))
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,7 +261,7 @@ class _Clusters:
     """Standardized RFM points of one folder with the fits a job asks for."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.rfm = _rfm(spark, folder)
+        self.rfm = segmentation.clusterable(_rfm(spark, folder))
         self.scaled = segmentation.standardize_rfm(self.rfm)
         self.clusters = segmentation.RfmClusters(self.scaled)
 

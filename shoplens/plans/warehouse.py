@@ -164,6 +164,14 @@ class Warehouse:
             self._persisted.append(df)
         return self
 
+    def materialize(self, names: list[str]) -> "Warehouse":
+        """Store the named layers (in dependency order) and continue from the stored
+        rows, so jobs that run many checks over them plan against short plans."""
+        from shoplens.session import cut_lineage
+        for name in names:
+            self.__dict__[name] = cut_lineage(getattr(self, name))
+        return self
+
     def release(self) -> None:
         for df in self._persisted:
             df.unpersist()
