@@ -44,3 +44,14 @@ SELECT customer_id, CAST(year(order_date) AS INTEGER) AS year, CAST(COUNT(order_
        SUM(revenue) / COUNT(order_id) AS aov_in_year,
        CAST(quantile_cont(days_between_purchases, 0.5) AS DOUBLE) AS median_days_between_purchases
 FROM purchase_gaps GROUP BY customer_id, year(order_date)""")
+
+ACTIVE_YEARS_SQL = with_ctes({**CTES, "bounds": _BOUNDS}, [*_FO, "bounds"], """
+, years AS (SELECT CAST(unnest(range(first_year, last_year + 1)) AS INTEGER) AS year FROM bounds
+            WHERE first_year <= last_year),
+snap AS (SELECT DISTINCT f.customer_id, y.year FROM fulfilled_orders f
+         JOIN years y ON f.order_date <= make_date(y.year, 12, 31) WHERE f.customer_id IS NOT NULL),
+bought AS (SELECT DISTINCT customer_id, year(order_date) AS y FROM fulfilled_orders
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+SELECT s.customer_id, s.year, CAST(COUNT(b.y) FILTER (WHERE b.y <= s.year) AS BIGINT) AS active_years
+FROM snap s LEFT JOIN bought b ON s.customer_id = b.customer_id
+GROUP BY s.customer_id, s.year""")

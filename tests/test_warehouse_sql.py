@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.operators import enrich_sql, quality_sql, segmentation_sql, staging_sql, star_sql, yearly_sql
+from shoplens.operators import drivers_sql, enrich_sql, quality_sql, segmentation_sql, staging_sql, star_sql, yearly_sql
 from shoplens.plans import jobs
 from tests.conftest import compare_with_sql
 
@@ -46,6 +46,9 @@ CASES = {
     "reconcile_customer_revenue": quality_sql.RECONCILE_CUSTOMER_REVENUE_SQL,
     "rfm_features": segmentation_sql.RFM_FEATURES_SQL,
     "standardize_rfm": segmentation_sql.STANDARDIZE_RFM_SQL,
+    "order_behavior": drivers_sql.ORDER_BEHAVIOR_SQL,
+    "product_breadth": drivers_sql.PRODUCT_BREADTH_SQL,
+    "active_years": yearly_sql.ACTIVE_YEARS_SQL,
 }
 
 
