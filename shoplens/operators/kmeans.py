@@ -236,6 +236,80 @@ class BatchKMeans:
                     f.centres = new_centres
         return fits
 
+    def run(self, fits: list[Fit], max_iter: int = 300) -> list[Fit]:
+        """Seed (k-means++) the fits that have no centres and iterate all to convergence.
+
+        When the cached points sit in one partition (at most ``ROWS_PER_PARTITION``
+        rows) the complete fit runs inside that single task, with the same steps
+        as the distributed path; otherwise every step is a distributed pass.
+        """
+        if self.partitions == 1:
+            return self._run_in_task(fits, max_iter)
+        if any(f.centres is None for f in fits):
+            self.seed_plus_plus(fits)
+        return self.lloyd(fits, max_iter)
+
+    def _run_in_task(self, fits: list[Fit], max_iter: int) -> list[Fit]:
+        dim = self.dim
+        state = [(j, f.k, f.salt, f.group, f.centres, f.counts, f.checksum) for j, f in enumerate(fits)]
+
+        def solve(batches):
+            pdf = pd.concat(list(batches), ignore_index=True)
+            all_ids = pdf["_id"].to_numpy()
+            all_groups = pdf["_g"].to_numpy()
+            all_x = pdf[[f"_x{i}" for i in range(dim)]].to_numpy(dtype=np.float64)
+            rows = []
+            for j, k, salt, group, centres, counts, checksum in state:
+                sel = slice(None) if group is None else all_groups == group
+                ids, x = all_ids[sel], all_x[sel]
+                if len(ids) == 0:
+                    continue
+                if centres is None:
+                    centres = np.zeros((k, dim))
+                    for step in range(k):
+                        u = _uniform(ids, salt * 1000003 + step)
+                        if step == 0:
+                            key = u
+                        else:
+                            _, d2 = _nearest(x, centres[:step])
+                            with np.errstate(divide="ignore"):
+                                key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
+                        centres[step] = x[np.lexsort((ids, key))[0]]
+                centres = centres.copy()
+                w = _checksum_weight(ids)
+                iterations, converged, inertia, last_used = 0, False, None, centres.copy()
+                for _ in range(max_iter):
+                    idx, d2 = _nearest(x, centres)
+                    cnt = np.bincount(idx, minlength=k).astype(np.int64)
+                    sums = np.stack([np.bincount(idx, weights=x[:, i], minlength=k) for i in range(dim)], axis=1)
+                    chk = int(np.bincount(idx, weights=(w * (idx + 1)) % 1000003, minlength=k).sum())
+                    inertia = float(d2.sum())
+                    iterations += 1
+                    last_used = centres.copy()
+                    unchanged = counts is not None and np.array_equal(cnt, counts) and chk == checksum
+                    counts, checksum = cnt, chk
+                    if unchanged:
+                        converged = True
+                        break
+                    nonempty = cnt > 0
+                    centres[nonempty] = sums[nonempty] / cnt[nonempty, None]
+                rows.append((j, centres.ravel().tolist(), counts.tolist(), checksum, inertia, iterations, converged,
+                             last_used.ravel().tolist()))
+            yield pd.DataFrame(rows, columns=["fit", "centres", "counts", "checksum", "inertia", "iterations",
+                                              "converged", "last_used"])
+
+        schema = ("fit int, centres array<double>, counts array<long>, checksum long, inertia double, "
+                  "iterations int, converged boolean, last_used array<double>")
+        for r in self.points.mapInPandas(solve, schema).collect():
+            f = fits[r["fit"]]
+            f.centres = np.array(r["centres"]).reshape(f.k, dim)
+            f.last_used = np.array(r["last_used"]).reshape(f.k, dim)
+            f.counts = np.array(r["counts"], dtype=np.int64)
+            f.checksum, f.inertia = r["checksum"], r["inertia"]
+            f.iterations += r["iterations"]
+            f.converged = r["converged"]
+        return fits
+
     # -- labels ---------------------------------------------------------------
     def labels(self, fits: dict[tuple, np.ndarray], key_cols: list[str]) -> DataFrame:
         """Label every point under each given set of centres.
@@ -314,8 +388,7 @@ def best_of_starts(points: BatchKMeans, ks: list[int], seeds: list[int], n_init:
     group_list = groups if groups is not None else [None]
     fits = [Fit(key=(k, seed, s, g), k=k, salt=(seed * 7919 + k) * 1009 + s, group=g)
             for g in group_list for k in ks for seed in seeds for s in range(n_init)]
-    points.seed_plus_plus(fits)
-    points.lloyd(fits, max_iter=max_iter)
+    points.run(fits, max_iter=max_iter)
     best: dict[tuple, Fit] = {}
     for f in fits:
         k, seed, _, g = f.key

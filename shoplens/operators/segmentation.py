@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shoplens.operators.kmeans import BatchKMeans, Fit, best_of_starts, value_ordered_start
 from shoplens.operators.yearly import HIGH, LOW, MID
+from shoplens.session import cut_lineage
 
 MODEL_VERSION = "rfm_kmeans_k3_v1"
 Z_COLUMNS = ("z_recency", "z_frequency", "z_monetary")
@@ -104,7 +105,7 @@ class RfmClusters:
     def lloyd(self, k: int = 3, max_iter: int = 100) -> Fit:
         score = F.col("_x1") + F.col("_x2") - F.col("_x0")
         fit = value_ordered_start(self.engine, score, k)
-        self.engine.lloyd([fit], max_iter=max_iter)
+        self.engine.run([fit], max_iter=max_iter)
         return fit
 
     def release(self):
@@ -128,7 +129,7 @@ def lloyd_segments(scaled: DataFrame, k: int = 3, max_iter: int = 100) -> DataFr
 def score_customers(mart: DataFrame, scored_at: dt.datetime | None = None, seed: int = 42,
                     n_init: int = 20) -> DataFrame:
     """Low, Mid and High value segments of buying customers from a three-cluster fit."""
-    scaled = standardize_rfm(clusterable(rfm_features(mart)))
+    scaled = standardize_rfm(cut_lineage(clusterable(rfm_features(mart))))
     clusters = RfmClusters(scaled)
     fit = clusters.fit([3], [seed], n_init=n_init)[(3, seed)]
     names = segment_names(fit.last_used)

@@ -175,7 +175,8 @@ def standardize_rfm(spark: SparkSession, folder: str) -> DataFrame:
 
 def _scaled(wh: Warehouse) -> DataFrame:
     """z-scores of the customers whose features are defined, the input of every fit."""
-    return segmentation.standardize_rfm(segmentation.clusterable(segmentation.rfm_features(wh.mart_customer)))
+    rfm = cut_lineage(segmentation.clusterable(segmentation.rfm_features(wh.mart_customer)))
+    return segmentation.standardize_rfm(rfm)
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +262,7 @@ class _Clusters:
     """Standardized RFM points of one folder with the fits a job asks for."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.rfm = segmentation.clusterable(_rfm(spark, folder))
+        self.rfm = cut_lineage(segmentation.clusterable(_rfm(spark, folder)))
         self.scaled = segmentation.standardize_rfm(self.rfm)
         self.clusters = segmentation.RfmClusters(self.scaled)
 
@@ -333,7 +334,10 @@ class _Migration:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.wh = _wh(spark, folder)
-        self.snapshots = yearly.rfm_snapshots(self.wh.fulfilled_orders)
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        return cut_lineage(yearly.rfm_snapshots(self.wh.fulfilled_orders))
 
     @cached_property
     def panel(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.operators import cluster_quality, distributions, drivers, migration, propensity
 from shoplens.plans.warehouse import Warehouse
+from shoplens.session import cut_lineage
 from shoplens.sources import sinks
 
 WAREHOUSE_TABLES = (
@@ -82,7 +83,7 @@ def segmentation_study(spark: SparkSession, wh: Warehouse, seed: int = 42, stabi
     """
     from shoplens.operators import segmentation
 
-    rfm = segmentation.clusterable(segmentation.rfm_features(wh.mart_customer))
+    rfm = cut_lineage(segmentation.clusterable(segmentation.rfm_features(wh.mart_customer)))
     scaled = segmentation.standardize_rfm(rfm)
     clusters = segmentation.RfmClusters(scaled)
     try:
