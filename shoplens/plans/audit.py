@@ -51,11 +51,9 @@ def _row_count(df: DataFrame, layer: str, table: str, column: str | None, rule:
         F.lit(rule).alias("rule"), F.col("failure_count").cast("bigint"))
 
 
-# Layers the audit reads many times, stored once before the checks run.
-MATERIALIZED = ("customers", "locations", "products", "orders", "order_items", "payments", "shipments", "returns",
-                "reviews", "inventory", "web_traffic", "promotions", "order_lines", "orders_enriched",
-                "customer_metrics", "fact_sales", "fact_order", "fact_web_traffic", "fact_inventory_snapshot",
-                "dim_date", "mart_customer")
+# Joined and aggregated layers the audit reads many times, stored once before the
+# checks run; the staged tables are plain projections and are read directly.
+MATERIALIZED = ("order_lines", "orders_enriched", "customer_metrics", "fact_sales", "dim_date")
 
 
 def quality_audit(wh: Warehouse) -> DataFrame:
