@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplens.operators import drivers_sql, enrich_sql, quality_sql, segmentation_sql, staging_sql, star_sql, yearly_sql
+from shoplens.operators import distributions_sql, drivers_sql, enrich_sql, quality_sql, segmentation_sql, staging_sql, star_sql, yearly_sql
 from shoplens.plans import jobs
 from tests.conftest import compare_with_sql
 
@@ -49,6 +49,10 @@ CASES = {
     "order_behavior": drivers_sql.ORDER_BEHAVIOR_SQL,
     "product_breadth": drivers_sql.PRODUCT_BREADTH_SQL,
     "active_years": yearly_sql.ACTIVE_YEARS_SQL,
+    "distribution_diagnostics": distributions_sql.DISTRIBUTION_DIAGNOSTICS_SQL,
+    "rfm_histogram": distributions_sql.RFM_HISTOGRAM_SQL,
+    "box_summary": distributions_sql.BOX_SUMMARY_SQL,
+    "skew_comparison": distributions_sql.SKEW_COMPARISON_SQL,
 }
 
 
