@@ -135,3 +135,49 @@ SELECT customer_id, measure, metric_value, line_value FROM (
          WHEN abs(lifetime_gross_profit - lp) > 0.01 THEN lp END AS line_value
   FROM j)
 WHERE measure IS NOT NULL""")
+
+_ENRICHED = ["stage_customers", "stage_payments", "stage_shipments", *LINE_INPUTS, "orders_enriched",
+             "customer_metrics"]
+
+GRAIN_VIOLATIONS_SQL = with_ctes(
+    {**CTES, "fact_sales": FACT_SALES_BODY, "fact_web_traffic": FACT_WEB_TRAFFIC_BODY,
+     "fact_inventory_snapshot": """
+SELECT CAST(strftime(snapshot_date, '%Y%m%d') AS INTEGER) AS snapshot_date_key, product_id AS product_key
+FROM (SELECT DISTINCT * FROM stage_inventory)"""},
+    [*_ENRICHED, "stage_inventory", "stage_web_traffic", "fact_sales", "fact_web_traffic", "fact_inventory_snapshot"],
+    "\nUNION ALL ".join(
+        f"SELECT '{model}' AS model, {_key_text(keys)} AS key_value, CAST(COUNT(*) AS BIGINT) AS row_count "
+        f"FROM {model} GROUP BY {', '.join(keys)} HAVING COUNT(*) > 1"
+        for model, keys in (("customer_metrics", ("customer_id",)), ("order_lines", ("order_id", "product_id")),
+                            ("orders_enriched", ("order_id",)), ("fact_sales", ("sales_key",)),
+                            ("fact_inventory_snapshot", ("snapshot_date_key", "product_key")),
+                            ("fact_web_traffic", ("date_key", "traffic_source_key")))))
+
+RECONCILE_ORDERS_SQL = with_ctes(CTES, ["stage_orders", "stage_payments", "stage_shipments", "orders_enriched"], """
+, fact_order AS (SELECT order_id, order_status, payment_value, shipping_fee, installments, delivery_days
+                 FROM orders_enriched)
+SELECT coalesce(l.order_id, r.order_id) AS order_id, CASE
+    WHEN l.order_id IS NULL OR r.order_id IS NULL THEN 'missing'
+    WHEN l.order_status IS DISTINCT FROM r.order_status THEN 'order_status'
+    WHEN l.payment_value IS DISTINCT FROM r.payment_value THEN 'payment_value'
+    WHEN l.shipping_fee IS DISTINCT FROM r.shipping_fee THEN 'shipping_fee'
+    WHEN l.installments IS DISTINCT FROM r.installments THEN 'installments'
+    WHEN l.delivery_days IS DISTINCT FROM r.delivery_days THEN 'delivery_days' END AS difference
+FROM orders_enriched l FULL OUTER JOIN fact_order r ON l.order_id = r.order_id
+WHERE difference IS NOT NULL""")
+
+KEY_AUDIT_SQL = with_ctes(CTES, ["stage_customers"], """
+SELECT 'rows' AS measure, CAST(NULL AS VARCHAR) AS item, CAST(COUNT(*) AS BIGINT) AS value FROM stage_customers
+UNION ALL SELECT 'columns', NULL, 7
+UNION ALL SELECT 'distinct_keys', NULL, COUNT(DISTINCT customer_id) FROM stage_customers
+UNION ALL SELECT 'duplicated_key_rows', NULL, coalesce(SUM(c), 0) FROM (
+  SELECT COUNT(*) AS c FROM stage_customers GROUP BY customer_id HAVING COUNT(*) > 1)
+UNION ALL SELECT 'nulls', 'customer_id', COUNT(*) FILTER (WHERE customer_id IS NULL) FROM stage_customers
+UNION ALL SELECT 'nulls', 'zip', COUNT(*) FILTER (WHERE zip IS NULL) FROM stage_customers
+UNION ALL SELECT 'nulls', 'city', COUNT(*) FILTER (WHERE city IS NULL) FROM stage_customers
+UNION ALL SELECT 'nulls', 'signup_date', COUNT(*) FILTER (WHERE signup_date IS NULL) FROM stage_customers
+UNION ALL SELECT 'nulls', 'gender', COUNT(*) FILTER (WHERE gender IS NULL) FROM stage_customers
+UNION ALL SELECT 'nulls', 'age_group', COUNT(*) FILTER (WHERE age_group IS NULL) FROM stage_customers
+UNION ALL SELECT 'nulls', 'acquisition_channel', COUNT(*) FILTER (WHERE acquisition_channel IS NULL)
+  FROM stage_customers
+UNION ALL SELECT 'group_rows', acquisition_channel, COUNT(*) FROM stage_customers GROUP BY acquisition_channel""")

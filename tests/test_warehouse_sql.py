@@ -53,6 +53,9 @@ CASES = {
     "rfm_histogram": distributions_sql.RFM_HISTOGRAM_SQL,
     "box_summary": distributions_sql.BOX_SUMMARY_SQL,
     "skew_comparison": distributions_sql.SKEW_COMPARISON_SQL,
+    "grain_violations": quality_sql.GRAIN_VIOLATIONS_SQL,
+    "reconcile_orders": quality_sql.RECONCILE_ORDERS_SQL,
+    "key_audit": quality_sql.KEY_AUDIT_SQL,
 }
 
 
