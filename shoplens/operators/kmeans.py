@@ -334,9 +334,11 @@ class BatchKMeans:
 
         best = F.array_min(F.transform("centres", lambda c: F.struct(dist(c).alias("d"), c["cid"].alias("cid"),
                                                                      *[c[f"c{i}"].alias(f"c{i}") for i in range(dim)])))
-        labelled = self.points.crossJoin(F.broadcast(table)).select(*key_cols, "_id", best.alias("b"))
+        labelled = self.points.crossJoin(F.broadcast(table)).select(*key_cols, "_id", best.alias("b"),
+                                                                    *[f"_x{i}" for i in range(dim)])
         return labelled.select(*key_cols, F.col("_id").alias(self.id_col), F.col("b.cid").alias("cluster_id"),
-                               *[F.col(f"b.c{i}").alias(f"centre_{i}") for i in range(dim)])
+                               *[F.col(f"b.c{i}").alias(f"centre_{i}") for i in range(dim)],
+                               *[F.col(f"_x{i}").alias(f"point_{i}") for i in range(dim)])
 
 
     def grouped_labels(self, centres_by_group: dict[int, np.ndarray]) -> DataFrame:

@@ -102,6 +102,14 @@ class RfmClusters:
                          F.col("centre_0").alias("centre_recency"), F.col("centre_1").alias("centre_frequency"),
                          F.col("centre_2").alias("centre_monetary"))
 
+    def labelled_points(self, fits: dict[tuple[int, int], Fit], key_cols=("k", "seed")) -> DataFrame:
+        """Labels with centre and point coordinates, for quality measures that need both."""
+        df = self.engine.labels({key: f.last_used for key, f in fits.items()}, list(key_cols))
+        return df.select(*key_cols, "customer_id", "cluster_id",
+                         F.col("centre_0").alias("centre_recency"), F.col("centre_1").alias("centre_frequency"),
+                         F.col("centre_2").alias("centre_monetary"), F.col("point_0").alias("z_recency"),
+                         F.col("point_1").alias("z_frequency"), F.col("point_2").alias("z_monetary"))
+
     def lloyd(self, k: int = 3, max_iter: int = 100) -> Fit:
         score = F.col("_x1") + F.col("_x2") - F.col("_x0")
         fit = value_ordered_start(self.engine, score, k)

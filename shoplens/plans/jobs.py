@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import (cluster_quality, distributions, drivers, marts, migration, propensity,
@@ -278,7 +277,7 @@ def silhouette_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_k(spark: SparkSession, folder: str) -> DataFrame:
     c = _Clusters(spark, folder)
-    labels = c.labels(range(2, 11))
+    labels = c.clusters.labelled_points(c.clusters.fit(range(2, 11), [42])).drop("seed")
     sil = cluster_quality.silhouette_scores(cluster_quality.silhouette_sample(c.scaled), labels)
     return cluster_quality.evaluate_k(labels, c.scaled, sil)
 

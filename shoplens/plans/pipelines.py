@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplens.operators import cluster_quality, distributions, drivers, migration, propensity
+from shoplens.operators import cluster_quality, distributions, migration, propensity
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import cut_lineage
 from shoplens.sources import sinks
@@ -88,7 +88,7 @@ def segmentation_study(spark: SparkSession, wh: Warehouse, seed: int = 42, stabi
     clusters = segmentation.RfmClusters(scaled)
     try:
         fits = clusters.fit(range(2, 11), [seed])
-        labels = clusters.labels(fits).drop("seed").persist()
+        labels = clusters.labelled_points(fits).drop("seed").persist()
         sample = cluster_quality.silhouette_sample(scaled)
         sil = cluster_quality.silhouette_scores(sample, labels).persist()
         per_k = cluster_quality.evaluate_k(labels, scaled, sil)

@@ -4,7 +4,7 @@ import datetime as d
 
 import pytest
 
-from shoplens.operators import enrich, marts, staging, star, yearly
+from shoplens.operators import yearly
 from shoplens.sources.tables import RAW_SCHEMAS, RawTables
 from shoplens.plans.warehouse import Warehouse
 
