@@ -99,3 +99,39 @@ def test_logistic_fit_has_zero_penalized_gradient(spark):
     grad_b = (p - y).sum()
     assert np.abs(grad_w).max() < 1e-3 and abs(grad_b) < 1e-3
     assert scores.count() == len(rows) - len(train)
+
+
+def test_distributed_and_single_task_fits_agree(planted, monkeypatch):
+    from shoplens.operators import kmeans
+
+    points = planted.drop("truth")
+    single = kmeans.BatchKMeans(points, "customer_id", ["z_recency", "z_frequency", "z_monetary"])
+    monkeypatch.setattr(kmeans, "ROWS_PER_PARTITION", 40)
+    spread = kmeans.BatchKMeans(points, "customer_id", ["z_recency", "z_frequency", "z_monetary"])
+    assert single.partitions == 1 and spread.partitions > 1
+    a = kmeans.best_of_starts(single, [2, 3], [7], n_init=4)
+    b = kmeans.best_of_starts(spread, [2, 3], [7], n_init=4)
+    for key in a:
+        assert a[key].iterations == b[key].iterations
+        assert math.isclose(a[key].inertia, b[key].inertia, rel_tol=1e-9)
+        assert np.allclose(a[key].last_used, b[key].last_used, rtol=1e-9)
+
+
+def test_scores_follow_value_order(planted):
+    import datetime as dt
+
+    from shoplens.operators.segmentation import score_customers
+
+    rng = random.Random(2)
+    mart = planted.sparkSession.createDataFrame(
+        [(i, rng.randint(0, 400), rng.randint(1, 12), rng.uniform(5, 900)) for i in range(200)],
+        "customer_id long, days_since_last_purchase int, total_orders long, total_revenue double")
+    scores = score_customers(mart, scored_at=dt.datetime(2024, 1, 1), n_init=3).collect()
+    assert len(scores) == 200 and {r["model_version"] for r in scores} == {"rfm_kmeans_k3_v1"}
+    names = {r["segment_name"] for r in scores}
+    assert names == {"Low-Value Customers", "Mid-Value Customers", "High-Value Customers"}
+    by_name = {}
+    rows = {r["customer_id"]: r for r in mart.collect()}
+    for r in scores:
+        by_name.setdefault(r["segment_name"], []).append(rows[r["customer_id"]]["total_revenue"])
+    assert np.mean(by_name["High-Value Customers"]) > np.mean(by_name["Low-Value Customers"])
