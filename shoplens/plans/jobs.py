@@ -186,8 +186,18 @@ def lloyd_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segmentation.lloyd_segments(_scaled(_wh(spark, folder)))
 
 
+def _replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace the stored table ``name`` below the warehouse folder and return its rows."""
+    from shoplens.plans.pipelines import warehouse_root
+    from shoplens.sources.sinks import write_table
+    path = f"{warehouse_root(df.sparkSession, 'shoplens_tables')}/{name}"
+    write_table(df, path, "replace")
+    return df.sparkSession.read.parquet(path)
+
+
 def score_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return segmentation.score_customers(_wh(spark, folder).mart_customer)
+    """Fit on the current mart and replace the score table with the new scores."""
+    return _replace_table(segmentation.score_customers(_wh(spark, folder).mart_customer), "customer_segment")
 
 
 def _segmented_mart(wh: Warehouse) -> DataFrame:
@@ -196,7 +206,8 @@ def _segmented_mart(wh: Warehouse) -> DataFrame:
 
 
 def customer_mart_with_segments(spark: SparkSession, folder: str) -> DataFrame:
-    return _segmented_mart(_wh(spark, folder))
+    """Rebuild the customer mart with current segments and replace the stored mart."""
+    return _replace_table(_segmented_mart(_wh(spark, folder)), "mart_customer")
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +236,8 @@ def mart_customer_yearly(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     snapshots, assigned = _assigned(wh)
     behavior = yearly.annual_behavior(yearly.purchase_gaps(wh.fulfilled_orders))
-    return yearly.mart_customer_yearly(snapshots, yearly.segment_movement(assigned), behavior)
+    panel = yearly.mart_customer_yearly(snapshots, yearly.segment_movement(assigned), behavior)
+    return _replace_table(panel, "mart_customer_yearly")
 
 
 # distributions of the RFM features
