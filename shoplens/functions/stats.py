@@ -1,8 +1,7 @@
 """Distributed statistics as DataFrame aggregations.
 
-Exact quantiles collapse the data to (group, value, count) first, so the work per
-group grows with its distinct values, not its rows; ranks then come from a
-running sum over that collapsed table.  Tail probabilities are evaluated on the
+Exact quantiles collapse the data to (group, value, count) first and rank only
+the value ranges that hold a wanted rank, so no task sorts a whole group.  Tail probabilities are evaluated on the
 few result rows with the special functions that ship with Spark.
 """
 
@@ -11,31 +10,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, float],
+                    buckets: int = 256) -> DataFrame:
     """Linearly interpolated quantiles (numpy's default) of ``value`` per group.
 
     Returns the group columns plus one column per entry of ``probs`` and ``n`` (the
     number of non-NULL values).  NULL values are skipped.
+
+    The result is exact, and no task ranks a whole group: values are collapsed to
+    (group, value, count); approximate quantiles cut each group into ``buckets``
+    ranges of similar size; bucket totals give each bucket's first rank; and only
+    the buckets that hold a wanted rank are sorted, each in its own task.
     """
-    counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")))
-    running = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                                 Window.currentRow)
-    whole = Window.partitionBy(*by)
-    ranked = (counts.withColumn("_end", F.sum("_c").over(running))
-              .withColumn("_n", F.sum("_c").over(whole))
+    v = F.col(value)
+    keys = [*by, "_k"]
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = df.where(v.isNotNull()).groupBy(*by).agg(F.percentile_approx(v, cuts, 10000).alias("_b"))
+    counts = df.where(v.isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c"))
+    with_bounds = counts.join(bounds, by) if by else counts.crossJoin(bounds)
+    bucketed = with_bounds.select(*by, value, "_c", F.size(F.filter("_b", lambda b: b < v)).alias("_k"))
+    per_bucket = bucketed.groupBy(*keys).agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(*by).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*keys, "_bc", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_bs"),
+                                F.sum("_bc").over(Window.partitionBy(*by)).alias("_n"))
+    wanted = None
+    for p in probs.values():
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        for r in (F.floor(h), F.ceil(h)):
+            hit = (F.col("_bs") <= r) & (r < F.col("_bs") + F.col("_bc"))
+            wanted = hit if wanted is None else wanted | hit
+    targets = offsets.where(wanted).select(*keys, "_bs", "_n")
+    inside = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (bucketed.join(targets, keys)
+              .withColumn("_end", F.col("_bs") + F.sum("_c").over(inside))
               .withColumn("_start", F.col("_end") - F.col("_c")))
-    aggs = [F.max("_n").alias("n")]
+    aggs = [F.max("_n").alias("_nn")]
     for name, p in probs.items():
         h = (F.col("_n") - 1) * F.lit(float(p))
         lo, hi = F.floor(h), F.ceil(h)
         aggs += [
-            F.max(F.when((F.col("_start") <= lo) & (lo < F.col("_end")), F.col(value))).alias(f"_lo_{name}"),
-            F.max(F.when((F.col("_start") <= hi) & (hi < F.col("_end")), F.col(value))).alias(f"_hi_{name}"),
+            F.max(F.when((F.col("_start") <= lo) & (lo < F.col("_end")), v)).alias(f"_lo_{name}"),
+            F.max(F.when((F.col("_start") <= hi) & (hi < F.col("_end")), v)).alias(f"_hi_{name}"),
             F.max(h - lo).alias(f"_f_{name}"),
         ]
     grouped = ranked.groupBy(*by).agg(*aggs)
-    out = [*by, "n"]
+    out = [*by, F.col("_nn").alias("n")]
     for name in probs:
         lo_v, hi_v, frac = (F.col(f"_lo_{name}").cast("double"), F.col(f"_hi_{name}").cast("double"),
                             F.col(f"_f_{name}"))

@@ -85,3 +85,16 @@ def test_global_rank_is_a_permutation_in_order(spark):
     ranked = global_rank(df, [F.col("v"), F.col("id")], "r").collect()
     assert sorted(r["r"] for r in ranked) == list(range(500))
     assert all(r["r"] == r["v"] for r in ranked)
+
+
+def test_exact_quantiles_across_many_buckets(spark):
+    rng = np.random.default_rng(5)
+    big = np.round(rng.lognormal(3, 1.2, 20000), 2)
+    rows = [(0, float(x)) for x in big] + [(1, 7.0)] + [(2, float(x)) for x in (3, 3, 3, 9)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    probs = {"p01": 0.01, "q1": 0.25, "med": 0.5, "p99": 0.99, "top": 1.0}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, buckets=64).collect()}
+    for g, vals in ((0, big), (1, np.array([7.0])), (2, np.array([3.0, 3, 3, 9]))):
+        assert got[g]["n"] == len(vals)
+        for name, p in probs.items():
+            assert math.isclose(got[g][name], np.percentile(vals, 100 * p), rel_tol=1e-12, abs_tol=1e-9)
