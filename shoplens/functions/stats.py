@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
 def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, float],
-                    buckets: int = 256) -> DataFrame:
+                    buckets: int = 64) -> DataFrame:
     """Linearly interpolated quantiles (numpy's default) of ``value`` per group.
 
     Returns the group columns plus one column per entry of ``probs`` and ``n`` (the
