@@ -17,6 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplens.functions.stats import exact_quantiles
+from shoplens.functions.windows import running_totals
 from shoplens.operators.drivers import GROUP_A, GROUP_B
 
 # The seven predictors of the upgrade model.
@@ -132,12 +133,12 @@ def classifier_report(model: UpgradeModel, scores: DataFrame) -> DataFrame:
     """Sizes, upgrade rate, exact ROC AUC (ties count one half) and average precision."""
     counts = scores.groupBy("upgrade_probability").agg(F.sum("target").alias("pos"),
                                                        F.sum(1 - F.col("target")).alias("neg"))
-    desc = Window.orderBy(F.col("upgrade_probability").desc()).rowsBetween(Window.unboundedPreceding,
-                                                                          Window.currentRow)
-    asc_before = Window.orderBy("upgrade_probability").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.select("*", F.sum("pos").over(desc).alias("tp"), F.sum("neg").over(desc).alias("fp"),
-                           F.coalesce(F.sum("neg").over(asc_before), F.lit(0)).alias("neg_below"))
-    totals = ranked.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
+    ranked = running_totals(counts, "upgrade_probability", ["pos", "neg"], descending=True)
+    n_neg = counts.agg(F.sum("neg").alias("_all_neg"))
+    scored = ranked.crossJoin(F.broadcast(n_neg)).select(
+        "pos", "neg", F.col("cum_pos").alias("tp"), F.col("cum_neg").alias("fp"),
+        (F.col("_all_neg") - F.col("cum_neg")).alias("neg_below"))
+    totals = scored.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("wins"),
                         F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("ap_num"))
     both = (F.col("P") > 0) & (F.col("N") > 0)

@@ -135,3 +135,25 @@ def test_scores_follow_value_order(planted):
     for r in scores:
         by_name.setdefault(r["segment_name"], []).append(rows[r["customer_id"]]["total_revenue"])
     assert np.mean(by_name["High-Value Customers"]) > np.mean(by_name["Low-Value Customers"])
+
+
+def test_auc_and_average_precision_match_brute_force(spark):
+    rng = random.Random(9)
+    rows = [(i, 2022, "g", int(rng.random() < 0.4), round(rng.random(), 2)) for i in range(400)]
+    scores = spark.createDataFrame(rows, "customer_id long, year int, group string, target int, "
+                                         "upgrade_probability double")
+    model = propensity.UpgradeModel({}, {}, {}, [], 0.0, 10, 2022)
+    r = propensity.classifier_report(model, scores).first()
+    pos = [s for *_, t, s in rows if t == 1]
+    neg = [s for *_, t, s in rows if t == 0]
+    auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
+    ap, prev_recall = 0.0, 0.0
+    for thr in sorted({s for *_, s in rows}, reverse=True):
+        tp = sum(1 for *_, t, s in rows if t == 1 and s >= thr)
+        fp = sum(1 for *_, t, s in rows if t == 0 and s >= thr)
+        recall = tp / len(pos)
+        ap += (recall - prev_recall) * tp / (tp + fp)
+        prev_recall = recall
+    assert math.isclose(r["roc_auc"], auc, rel_tol=1e-12)
+    assert math.isclose(r["average_precision"], ap, rel_tol=1e-12)
+    assert r["test_rows"] == 400
