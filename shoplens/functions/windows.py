@@ -31,18 +31,21 @@ def previous_value(df: DataFrame, key: str, order: list[Column], value: str, buc
             .drop("_bucket", "_prev", "_pos", "_carry"))
 
 
-def global_rank(df: DataFrame, order: list[Column], out: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], out: str = "rank",
+                held: list[DataFrame] | None = None) -> DataFrame:
     """0-based position of every row in a total order, without a single-task window.
 
     The rows are range-partitioned and sorted by Spark; each partition's row count
     gives its offset, and the position is that offset plus the row's index inside
     its partition.  The sorted frame is persisted so both passes see the same
-    partitioning.
+    partitioning; it is appended to ``held`` so the caller can release it after use.
     """
     sorted_rows = (df.orderBy(*order)
                    .withColumn("_pid", F.spark_partition_id())
                    .withColumn("_mid", F.monotonically_increasing_id())
                    .persist())
+    if held is not None:
+        held.append(sorted_rows)
     per_partition = sorted_rows.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"),
                                                    F.min("_mid").alias("_first"))
     offsets = per_partition.select(

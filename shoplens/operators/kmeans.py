@@ -407,7 +407,8 @@ def value_ordered_start(points: BatchKMeans, score: F.Column, k: int) -> Fit:
     """A fit whose starting centres are the means of k equal groups of points ranked
     by (score, id); the groups also count as the assignment before the first pass."""
     scored = points.points.withColumn("_v", score)
-    ranked = global_rank(scored, [F.col("_v"), F.col("_id")], "_r")
+    held: list[DataFrame] = []
+    ranked = global_rank(scored, [F.col("_v"), F.col("_id")], "_r", held)
     n = points.points.count()
     group = F.floor(F.lit(k) * F.col("_r") / F.lit(n)).cast("int")
 
@@ -421,6 +422,8 @@ def value_ordered_start(points: BatchKMeans, score: F.Column, k: int) -> Fit:
                   F.count(F.lit(1)).alias("cnt"),
                   F.sum((weight("_id") * (F.col("g") + 1)) % 1000003).alias("chk"))
              .orderBy("g").collect())
+    for df in held:
+        df.unpersist()
     fit = Fit(key=(k,), k=k, salt=0, centres=np.zeros((k, points.dim)), counts=np.zeros(k, dtype=np.int64),
               checksum=0)
     for row in means:
