@@ -32,18 +32,14 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None
     ``tokenizer`` is the content of a tokenizer file.  A missing text counts as empty and
     gives the end id alone.  Columns other than doc_id and text are ignored.
     """
-    end = np.array([end_id], "<u4").tobytes()
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_for(tokenizer)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in text_slices(texts):
-                ids = [x + end for x in encoder.encode(texts[part])]
-                offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype("i4")
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+            for part in text_slices(batch.column(1)):
+                ids, bounds = encoder.encode(batch.column(1)[part], end_id)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part], pa.ListArray.from_arrays(pa.array(offsets), values)], ["doc_id", "ids"])
+                    [batch.column(0)[part], pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids.view("i4")))],
+                    ["doc_id", "ids"])
 
     (docs.select("doc_id", "text").orderBy("doc_id").mapInArrow(encode, "doc_id bigint, ids array<int>")
      .write.options(**ORC_OPTIONS).orc(folder))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoplens.llm import exact_dedup, id_files, packing
+from shoplens.llm import exact_dedup, id_files, mixing, packing, quality, toxicity
 from shoplens.llm.encoding import tokenizer_file
 from shoplens.llm.storage import work_folder
 
@@ -33,10 +33,35 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                          F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
+
+def _classified(scores: DataFrame, threshold: float) -> DataFrame:
+    return scores.select("doc_id", _held_out(4, 2).alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Rows that no model learns from, so that its scores of them show how good it is."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the labels is held out."""
+    labels = _table(spark, folder, "labels").where(~_held_out(4, 2))
+    return _classified(toxicity.score_toxicity(_table(spark, folder, "documents"), labels), 0.3)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; a quarter of the labels is held out."""
+    labels = _table(spark, folder, "labels").where(~_held_out(4, 2))
+    return _classified(quality.score_quality(_table(spark, folder, "documents"), labels), 0.7)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents enter a mixture that is more even in source, language and topic."""
+    return mixing.sample_mixture(mixing.with_topic(_table(spark, folder, "documents")))
+
+
 def language_model_scores(spark, folder): raise NotImplementedError
-def source_mixture(spark, folder): raise NotImplementedError
-def toxicity_scores(spark, folder): raise NotImplementedError
 def license_notices(spark, folder): raise NotImplementedError
 def nearest_vectors(spark, folder): raise NotImplementedError
-def quality_scores(spark, folder): raise NotImplementedError
 def near_duplicates(spark, folder): raise NotImplementedError

@@ -32,25 +32,22 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
     ``ids`` holds little-endian unsigned 32-bit integers.  ``slot`` numbers the pieces of one
     length within one task's ``block``.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    names = [field.split()[0] for field in PIECE_SCHEMA.split(", ")]
+    types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, block = encoder_for(tokenizer), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for part in text_slices(texts):
-                rows = []
-                for doc_id, ids in zip(doc_ids[part], encoder.encode(texts[part])):
-                    ids += end
-                    for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                        data = ids[at:at + 4 * capacity]
-                        length = len(data) // 4
-                        rows.append((doc_id, piece, at // 4, length, data, block, seen[length]))
-                        seen[length] += 1
-                types = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 [c.split()[0] for c in PIECE_SCHEMA.split(", ")])
+            for part in text_slices(batch.column(1)):
+                ids, bounds = encoder.encode(batch.column(1)[part], end_id)
+                data, rows = ids.tobytes(), []
+                for doc_id, first, last in zip(batch.column(0)[part].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+                    for piece, at in enumerate(range(first, last, capacity)):
+                        stop = min(at + capacity, last)
+                        rows.append((doc_id, piece, at - first, stop - at, data[4 * at:4 * stop], block, seen[stop - at]))
+                        seen[stop - at] += 1
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 
