@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoplens.llm import exact_dedup, id_files, mixing, packing, quality, toxicity
+from shoplens.llm import exact_dedup, id_files, mixing, packing, quality, toxicity, vector_search
 from shoplens.llm.encoding import tokenizer_file
 from shoplens.llm.storage import work_folder
 
@@ -61,7 +61,11 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.sample_mixture(mixing.with_topic(_table(spark, folder, "documents")))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
 def language_model_scores(spark, folder): raise NotImplementedError
 def license_notices(spark, folder): raise NotImplementedError
-def nearest_vectors(spark, folder): raise NotImplementedError
 def near_duplicates(spark, folder): raise NotImplementedError
