@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoplens.llm import exact_dedup, id_files, mixing, packing, quality, toxicity, vector_search
+from shoplens.llm import exact_dedup, id_files, mixing, near_dedup, packing, quality, toxicity, vector_search
 from shoplens.llm.encoding import tokenizer_file
 from shoplens.llm.storage import work_folder
 
@@ -66,6 +66,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.nearest(_table(spark, folder, "embeddings"), "vec_id % 20 = 0", k=20)
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose texts are at least 80 per cent alike, and the one that stays."""
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
 def language_model_scores(spark, folder): raise NotImplementedError
 def license_notices(spark, folder): raise NotImplementedError
-def near_duplicates(spark, folder): raise NotImplementedError
