@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoplens.llm import exact_dedup, id_files, mixing, near_dedup, packing, quality, toxicity, vector_search
+from shoplens.llm import exact_dedup, id_files, mixing, near_dedup, packing, quality, text_scores, toxicity, vector_search
 from shoplens.llm.encoding import tokenizer_file
 from shoplens.llm.storage import work_folder
 
@@ -71,5 +71,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
 
 
-def language_model_scores(spark, folder): raise NotImplementedError
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a language model that learned from four fifths of them."""
+    docs, held_out = _table(spark, folder, "documents"), _held_out(5, 1)
+    return text_scores.score_texts(docs, ~held_out, tokenizer_file()).withColumn("held_out", held_out)
+
+
 def license_notices(spark, folder): raise NotImplementedError
