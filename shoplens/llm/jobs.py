@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoplens.llm import exact_dedup, id_files, mixing, near_dedup, packing, quality, text_scores, toxicity, vector_search
+from shoplens.llm import exact_dedup, id_files, licenses, mixing, near_dedup, packing, quality, text_scores, toxicity, vector_search
 from shoplens.llm.encoding import tokenizer_file
 from shoplens.llm.storage import work_folder
 
@@ -35,24 +35,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _classified(scores: DataFrame, threshold: float) -> DataFrame:
-    return scores.select("doc_id", _held_out(4, 2).alias("held_out"), "score",
+    return scores.select("doc_id", held_out(4, 2).alias("held_out"), "score",
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def _held_out(parts: int, part: int) -> Column:
+def held_out(parts: int, part: int) -> Column:
     """Rows that no model learns from, so that its scores of them show how good it is."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic; a quarter of the labels is held out."""
-    labels = _table(spark, folder, "labels").where(~_held_out(4, 2))
+    labels = _table(spark, folder, "labels").where(~held_out(4, 2))
     return _classified(toxicity.score_toxicity(_table(spark, folder, "documents"), labels), 0.3)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality; a quarter of the labels is held out."""
-    labels = _table(spark, folder, "labels").where(~_held_out(4, 2))
+    labels = _table(spark, folder, "labels").where(~held_out(4, 2))
     return _classified(quality.score_quality(_table(spark, folder, "documents"), labels), 0.7)
 
 
@@ -71,10 +71,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
 
 
-def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How likely each document is to a language model that learned from four fifths of them."""
-    docs, held_out = _table(spark, folder, "documents"), _held_out(5, 1)
-    return text_scores.score_texts(docs, ~held_out, tokenizer_file()).withColumn("held_out", held_out)
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license notice in every document."""
+    return licenses.license_notices(_table(spark, folder, "documents"))
 
 
-def license_notices(spark, folder): raise NotImplementedError
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a language model that learned from four fifths of them."""
+    docs, unseen = _table(spark, folder, "documents"), held_out(5, 1)
+    return text_scores.score_texts(docs, ~unseen, tokenizer_file()).withColumn("held_out", unseen)
