@@ -1,7 +1,58 @@
 """From raw documents to packed training sequences, one stored stage after another."""
 
-STAGES = []
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+from shoplens.llm import exact_dedup, mixing, near_dedup, packing, quality
+from shoplens.llm.encoding import tokenizer_file
+from shoplens.llm.jobs import held_out
+from shoplens.llm.storage import stored, work_folder
+
+
+def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+
+def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that the quality classifier rejects."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(4, 2))
+    return _only(docs, quality.score_quality(docs, labels).where("score >= 0.7"))
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each text."""
+    index = exact_dedup.DigestIndex(spark, work_folder(spark, "digest-index"))
+    return _only(docs, exact_dedup.deduplicate(docs, index).where("kept"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return _only(docs, near_dedup.near_duplicates(docs).where("kept"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Sample documents so that sources, languages and topics get their target shares."""
+    return _only(docs, mixing.sample_mixture(mixing.with_topic(docs)).where("sampled"))
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack the remaining documents into sequences of 2,048 tokens."""
+    return packing.pack(docs, tokenizer_file(), end_id=0, capacity=2048)
+
+
+STAGES = [
+    ("quality classifier", keep_good_texts),
+    ("exact deduplication", drop_exact_copies),
+    ("near deduplication", drop_near_copies),
+    ("source mixing", mix_sources),
+    ("best-fit packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents; each is written and read again before the next."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs
