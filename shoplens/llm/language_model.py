@@ -14,8 +14,8 @@ import numpy as np
 
 HEADWAY = 8  # subwords scored per window; as many before them are context only
 CONTEXT = 2 * HEADWAY
-NEAR = 4  # distances with a table of their own; places further back share one
-FINE, COARSE = 1024, 192  # classes of subwords: for single ones, for pairs
+NEAR = 4  # distances with a table of their own; places further back share the last one
+FINE, COARSE = 1536, 128  # classes of subwords: for the latest subword, for pairs and places further back
 
 
 def classes_of(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +42,15 @@ class Vocabulary:
     coarse: np.ndarray
     coarse_share: np.ndarray
 
+    @property
+    def fine_used(self) -> np.ndarray:
+        """Which classes hold any id."""
+        return np.bincount(self.fine, minlength=FINE) > 0
+
+    @property
+    def coarse_used(self) -> np.ndarray:
+        return np.bincount(self.coarse, minlength=COARSE) > 0
+
     @classmethod
     def of(cls, counts: np.ndarray) -> Vocabulary:
         return cls(*classes_of(counts, FINE), *classes_of(counts, COARSE))
@@ -58,25 +67,28 @@ def windows_of(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarra
     number = -(-sizes // HEADWAY)
     text = np.repeat(np.arange(len(sizes)), number)
     first = bounds[:-1][text] + HEADWAY * (np.arange(len(text)) - np.repeat(np.cumsum(number) - number, number))
-    at = first[:, None] + np.arange(-HEADWAY - 1, HEADWAY)[None]
+    at = (first[:, None] + np.arange(-HEADWAY - 1, HEADWAY)[None]).astype("i4")
     start, stop = bounds[:-1][text][:, None], bounds[1:][text][:, None]
     windows = np.where((at >= start) & (at < stop), ids[np.clip(at, 0, max(0, len(ids) - 1))] if len(ids) else end, end)
     return windows, at[:, :CONTEXT] < start - 1, np.where(at[:, HEADWAY + 1:] < stop, at[:, HEADWAY + 1:], -1)
 
 
-# For each predicting place and each context place of a window: how far back it lies, and its table.
+# For each predicting place and each context place of a window: how far back it lies.
 _BACK = np.arange(HEADWAY)[:, None] + HEADWAY - np.arange(CONTEXT)[None]
-_TABLE = np.clip(_BACK, 0, NEAR)
-PAIRS = COARSE ** 3
-CELLS = PAIRS + (NEAR + 1) * FINE ** 2
+_FARTHER = np.clip(_BACK, 1, NEAR) - 1
+_LATEST = (slice(None), np.arange(HEADWAY), np.arange(HEADWAY) + HEADWAY)
+# The counted tables, one after another: classes that follow a pair, the latest subword, one further back.
+TABLES = ((COARSE ** 2, COARSE), (FINE, FINE), (NEAR * COARSE, COARSE))
+STARTS = np.cumsum([0, *(rows * width for rows, width in TABLES)])
+CELLS = int(STARTS[-1])
 
 
-def _cells(windows: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The counted cell behind every value: of the latest pair, and of each context place."""
-    fine, coarse = words.fine[windows], words.coarse[windows].astype("i4")
+def _cells(windows: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cell behind every value, in each table: of the latest pair, the latest subword, each context place."""
+    fine, coarse = words.fine[windows[:, HEADWAY:]], words.coarse[windows]
     pair = (coarse[:, HEADWAY - 1:CONTEXT - 1] * COARSE + coarse[:, HEADWAY:CONTEXT]) * COARSE + coarse[:, HEADWAY + 1:]
-    single = (_TABLE[None] * FINE + fine[:, None, :CONTEXT]) * FINE + fine[:, HEADWAY + 1:, None]
-    return pair, single
+    farther = (_FARTHER[None] * COARSE + coarse[:, None, :CONTEXT]) * COARSE + coarse[:, HEADWAY + 1:, None]
+    return pair, fine[:, :-1] * FINE + fine[:, 1:], farther
 
 
 def count_cells(ids: np.ndarray, bounds: np.ndarray, end: int, words: Vocabulary) -> np.ndarray:
@@ -85,11 +97,10 @@ def count_cells(ids: np.ndarray, bounds: np.ndarray, end: int, words: Vocabulary
     windows, missing, at = windows_of(ids, bounds, end)
     for first in range(0, len(windows), 50_000):
         part = slice(first, first + 50_000)
-        pair, single = _cells(windows[part], words)
         real = at[part] >= 0
-        total[:PAIRS] += np.bincount(pair[real], minlength=PAIRS)
-        usable = real[:, :, None] & ~missing[part][:, None, :] & (_BACK >= 0)[None]
-        total[PAIRS:] += np.bincount(single[usable], minlength=CELLS - PAIRS)
+        usable = real[:, :, None] & ~missing[part][:, None, :] & (_BACK > 0)[None]
+        for cells, chosen, a, b in zip(_cells(windows[part], words), (real, real, usable), STARTS[:-1], STARTS[1:]):
+            total[a:b] += np.bincount(cells[chosen], minlength=b - a)
     return total
 
 
@@ -99,22 +110,17 @@ class AttentionModel:
     def __init__(self, words: Vocabulary, cells: np.ndarray, width: int = 8, seed: int = 7):
         noise = np.random.default_rng(seed)
         self.words = words
-        self.pairs, self.singles = cells[:PAIRS].reshape(-1, COARSE), cells[PAIRS:].reshape(-1, FINE)
-        self.coarse_rest = (self.pairs.sum(axis=0) + 0.1) / (self.pairs.sum() + 0.1 * COARSE)
-        nearest = self.singles[:FINE].sum(axis=0)
-        self.fine_rest = (nearest + 0.1) / (nearest.sum() + 0.1 * FINE)
+        self.counts = [cells[a:b].reshape(shape) for a, b, shape in zip(STARTS[:-1], STARTS[1:], TABLES)]
+        fine = self.counts[1].sum(axis=0)
+        coarse = self.counts[0].sum(axis=0)
+        self.rest = [(n + 0.1 * used) / (n + 0.1 * used).sum()
+                     for n, used in ((coarse, words.coarse_used), (fine, words.fine_used), (coarse, words.coarse_used))]
         self.queries, self.keys = (noise.normal(0, 0.3, (FINE, width)).astype("f4") for _ in range(2))
         self.distance = np.where(np.arange(CONTEXT) == 0, 1.0, -1.0).astype("f4")
         self.pair = np.full(FINE, 2.0, "f4")
         # Chances are laid out once; single counts matter less the rarer their context.
-        self.pair_chance = self._chances(self.pairs, self.coarse_rest)
-        self.single_chance = self._chances(self.singles, self.fine_rest)
-
-    @staticmethod
-    def _chances(counts: np.ndarray, rest: np.ndarray) -> np.ndarray:
-        total = counts.sum(axis=1, keepdims=True) + SMOOTHING
-        return np.concatenate([((c + SMOOTHING * rest) / t).astype("f4").ravel()
-                               for c, t in zip(np.array_split(counts, 64), np.array_split(total, 64))])
+        self.chances = [((n + SMOOTHING * rest) / (n.sum(axis=1, keepdims=True) + SMOOTHING)).astype("f4").ravel()
+                        for n, rest in zip(self.counts, self.rest)]
 
     def _weights(self, windows: np.ndarray, missing: np.ndarray) -> tuple[np.ndarray, ...]:
         fine = self.words.fine[windows]
@@ -132,10 +138,12 @@ class AttentionModel:
     def log_chances(self, windows: np.ndarray, missing: np.ndarray) -> np.ndarray:
         """log10 of the chance of each window's last HEADWAY ids."""
         weight = self._weights(windows, missing)[0]
-        pair, single = _cells(windows, self.words)
+        pair, latest, farther = (chance[cells] for chance, cells in zip(self.chances, _cells(windows, self.words)))
         new = windows[:, HEADWAY + 1:]
-        near = np.einsum("wij,wij->wi", weight[:, :, 1:], self.single_chance[single]) * self.words.fine_share[new]
-        return np.log10(near + weight[:, :, 0] * self.pair_chance[pair] * self.words.coarse_share[new])
+        own = weight[:, :, 1:][_LATEST]
+        farther[_LATEST] = 0
+        coarse = np.einsum("wij,wij->wi", weight[:, :, 1:], farther) + weight[:, :, 0] * pair
+        return np.log10(coarse * self.words.coarse_share[new] + own * latest * self.words.fine_share[new])
 
     def fit(self, windows: np.ndarray, missing: np.ndarray, real: np.ndarray, passes: int = 3, batch: int = 256,
             rate: float = 0.03, seed: int = 7) -> None:
@@ -147,20 +155,20 @@ class AttentionModel:
         mean = {n: np.zeros_like(getattr(self, n)) for n in names}
         square = {n: np.zeros_like(getattr(self, n)) for n in names}
         noise, step = np.random.default_rng(seed), 0
-        pair_total, single_total = self.pairs.sum(axis=1), self.singles.sum(axis=1)
+        totals = [n.sum(axis=1) for n in self.counts]
         for _ in range(passes):
             for rows in np.array_split(noise.permutation(len(windows)), max(1, len(windows) // batch)):
                 step += 1
                 w = windows[rows]
                 weight, q, k, fine = self._weights(w, missing[rows])
-                pair, single = _cells(w, self.words)
                 new = w[:, HEADWAY + 1:]
-                value = np.empty(weight.shape)
-                for slot, cell, size, counts, totals, rest, share in (
-                        (slice(0, 1), pair[:, :, None], COARSE, self.pairs, pair_total, self.coarse_rest, self.words.coarse_share),
-                        (slice(1, None), single, FINE, self.singles, single_total, self.fine_rest, self.words.fine_share)):
-                    value[:, :, slot] = ((np.maximum(counts.ravel()[cell] - 1, 0) + SMOOTHING * rest[cell % size])
-                                         / (np.maximum(totals[cell // size] - 1, 0) + SMOOTHING)) * share[new][:, :, None]
+                pair, latest, farther = [
+                    (np.maximum(n.ravel()[cells] - 1, 0) + SMOOTHING * rest[cells % len(rest)])
+                    / (np.maximum(total[cells // len(rest)] - 1, 0) + SMOOTHING)
+                    for n, total, rest, cells in zip(self.counts, totals, self.rest, _cells(w, self.words))]
+                farther *= self.words.coarse_share[new][:, :, None]
+                farther[_LATEST] = latest * self.words.fine_share[new]
+                value = np.concatenate([(pair * self.words.coarse_share[new])[:, :, None], farther], axis=2)
                 gain = value / (weight * value).sum(axis=2, keepdims=True) - 1
                 error = -weight * gain * (real[rows] / max(1, real[rows].sum()))[:, :, None]
                 near = error[:, :, 1:]
@@ -175,7 +183,6 @@ class AttentionModel:
                     square[name] = 0.99 * square[name] + 0.01 * gradient ** 2
                     change = rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-7)
                     setattr(self, name, (getattr(self, name) - change).astype("f4"))
-        self.pairs = self.singles = None  # only the chances are needed from now on
 
 
 SMOOTHING = 10.0  # weight of the overall distribution within each counted one

@@ -25,5 +25,5 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     of an executor.  The files stay, because the returned rows are read lazily.
     """
     folder = work_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
