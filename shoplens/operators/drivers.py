@@ -313,7 +313,10 @@ def category_penetration(cp: DataFrame, pl: DataFrame) -> DataFrame:
 
 
 def category_tests(pen: DataFrame) -> DataFrame:
-    """Yates-corrected 2 x 2 chi-square per category."""
+    """Yates-corrected 2 x 2 chi-square per category.
+
+    Without any expected count in a cell there is no chi-square and the test is not valid.
+    """
     a1, b1 = F.col("buyers_a").cast("double"), F.col("buyers_b").cast("double")
     a0, b0 = F.col("size_a") - a1, F.col("size_b") - b1
     n = (F.col("size_a") + F.col("size_b")).cast("double")
@@ -323,9 +326,9 @@ def category_tests(pen: DataFrame) -> DataFrame:
     chi = None
     valid = None
     for o, row_total, col_total in cells:
-        e = row_total * col_total / n
+        e = F.try_divide(row_total * col_total, n)
         dev = F.abs(o - e)
-        term = F.pow(dev - F.least(F.lit(0.5), dev), 2) / e
+        term = F.try_divide(F.pow(dev - F.least(F.lit(0.5), dev), 2), e)
         chi = term if chi is None else chi + term
         ok = e >= 5
         valid = ok if valid is None else valid & ok
@@ -373,8 +376,11 @@ def yearly_effects(fp: DataFrame, top_features: list[str]) -> DataFrame:
     med = exact_quantiles(long, ["year", "feature", "group"], "value", {"median": 0.5}).drop("n")
     meds = _by_group(med, ["year", "feature"], ["median"])
     mw = mann_whitney(long, by=("year",))
-    return mw.join(meds, ["year", "feature"], "left").select(
-        F.col("year").cast("int"), "feature", "n_a", "n_b", "median_a", "median_b",
+    # Every year and feature has a row, also where no customer has a value.
+    grid = fp.select("year").distinct().withColumn("feature", F.explode(F.array(*map(F.lit, top_features))))
+    return grid.join(mw, ["year", "feature"], "left").join(meds, ["year", "feature"], "left").select(
+        F.col("year").cast("int"), "feature", F.coalesce("n_a", F.lit(0)).cast("long").alias("n_a"),
+        F.coalesce("n_b", F.lit(0)).cast("long").alias("n_b"), "median_a", "median_b",
         (F.col("median_b") - F.col("median_a")).alias("median_difference"),
         F.when((F.col("n_a") > 0) & (F.col("n_b") > 0), F.col("rank_biserial")).alias("rank_biserial"),
         "p_value")

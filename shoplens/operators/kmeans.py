@@ -23,6 +23,7 @@ labels are computed by a Spark expression against a broadcast array of centres.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,10 +37,6 @@ from shoplens.session import cut_lineage
 
 ship_module(__name__)
 
-# Above this many partial (partition, fit, cluster) rows per iteration, the sums
-# are added up by a Spark aggregation instead of on the driver.
-DRIVER_SUM_LIMIT = 200_000
-
 # Target number of points per cached partition.
 ROWS_PER_PARTITION = 250_000
 
@@ -81,8 +78,13 @@ class Fit:
 
 
 def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the nearest centre (ties to the lower index) and the squared distance."""
-    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    """Index of the nearest centre (ties to the lower index) and the squared distance.
+
+    A missing coordinate adds nothing to a distance.
+    """
+    apart = x[:, None, :] - centres[None, :, :]
+    apart[np.isnan(apart)] = 0.0
+    d = (apart ** 2).sum(axis=2)
     idx = d.argmin(axis=1)
     return idx, d[np.arange(len(x)), idx]
 
@@ -90,7 +92,8 @@ def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray
 class BatchKMeans:
     """Advance many K-Means fits over the same points together.
 
-    ``points`` has an integer id column and numeric feature columns without NULLs.
+    ``points`` has an integer id column and numeric feature columns.  A NULL feature adds
+    nothing to distances and is left out of the means, so every point gets a cluster.
     """
 
     def __init__(self, points: DataFrame, id_col: str, features: list[str], group_col: str | None = None):
@@ -103,13 +106,11 @@ class BatchKMeans:
         # Every iteration is one job over the cached points: size the partitions by
         # rows so that small inputs run as few tasks and large ones use the cluster.
         rows = selected.count()
-        parallelism = points.sparkSession.sparkContext.defaultParallelism
-        parts = max(1, min(parallelism * 4, -(-rows // ROWS_PER_PARTITION)))
+        parts = max(1, -(-rows // ROWS_PER_PARTITION))
         # The points are stored with a short plan, so that each iteration plans in
         # constant time instead of re-analysing the history of the features.
         self.points = cut_lineage(selected.repartition(parts)).persist(StorageLevel.MEMORY_AND_DISK)
         self.dim = len(features)
-        self.partitions = self.points.rdd.getNumPartitions()
 
     def release(self):
         self.points.unpersist()
@@ -119,9 +120,10 @@ class BatchKMeans:
         dim = self.dim
 
         def per_partition(batches):
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
+            # One set of results per task; a partition's size is bounded.
+            frames = [pdf for pdf in batches if len(pdf)]
+            if frames:
+                pdf = pd.concat(frames, ignore_index=True)
                 ids = pdf["_id"].to_numpy()
                 groups = pdf["_g"].to_numpy()
                 x = pdf[[f"_x{i}" for i in range(dim)]].to_numpy(dtype=np.float64)
@@ -158,16 +160,12 @@ class BatchKMeans:
 
         schema = "fit int, key double, id long, " + ", ".join(f"x{i} double" for i in range(dim))
         cands = self._run(pick, schema)
-        if self.partitions * len(todo) <= DRIVER_SUM_LIMIT:
-            chosen = (cands.toPandas().sort_values(["fit", "key", "id"])
-                      .drop_duplicates("fit").to_dict("records"))
-        else:
-            chosen = [dict(fit=r["fit"], **r["c"].asDict()) for r in
-                      cands.groupBy("fit").agg(F.min_by(F.struct(*[f"x{i}" for i in range(dim)]),
-                                                        F.struct("key", "id")).alias("c")).collect()]
+        chosen = [dict(fit=r["fit"], **r["c"].asDict()) for r in
+                  cands.groupBy("fit").agg(F.min_by(F.struct(*[f"x{i}" for i in range(dim)]),
+                                                    F.struct("key", "id")).alias("c")).collect()]
         for row in chosen:
             f = fits[int(row["fit"])]
-            c = np.array([row[f"x{i}"] for i in range(dim)], dtype=np.float64)
+            c = np.nan_to_num(np.array([row[f"x{i}"] for i in range(dim)], dtype=np.float64))
             if f.centres is None:
                 f.centres = np.zeros((f.k, dim))
             f.centres[step] = c
@@ -176,17 +174,18 @@ class BatchKMeans:
         for step in range(max(f.k for f in fits)):
             self._seed_step(fits, step)
 
-    def lloyd(self, fits: list[Fit], max_iter: int = 300) -> list[Fit]:
-        """Lloyd iterations until no assignment changes (or ``max_iter``)."""
+    def lloyd(self, fits: list[Fit], max_iter: int | None = None) -> list[Fit]:
+        """Lloyd iterations until no assignment changes, or up to ``max_iter`` of them."""
         dim = self.dim
-        for _ in range(max_iter):
+        for _ in itertools.count() if max_iter is None else range(max_iter):
             active = [(j, f) for j, f in enumerate(fits) if not f.converged]
             if not active:
                 break
             state = [(j, f.group, f.centres.copy()) for j, f in active]
+            names = ["fit", "cluster", "cnt", "sse", "chk", *[f"{c}{i}" for c in "sn" for i in range(dim)]]
 
             def assign(all_ids, all_x, groups):
-                frames = []
+                columns = []
                 for j, group, centres in state:
                     sel = slice(None) if group is None else groups == group
                     ids, x = all_ids[sel], all_x[sel]
@@ -196,39 +195,32 @@ class BatchKMeans:
                     idx, d2 = _nearest(x, centres)
                     k = len(centres)
                     cnt = np.bincount(idx, minlength=k)
-                    sums = np.stack([np.bincount(idx, weights=x[:, i], minlength=k) for i in range(dim)], axis=1)
+                    known = ~np.isnan(x)
+                    sums = [np.bincount(idx, np.where(known[:, i], x[:, i], 0.0), k) for i in range(dim)]
+                    defined = [np.bincount(idx, known[:, i], k) for i in range(dim)]
                     sse = np.bincount(idx, weights=d2, minlength=k)
                     chk = np.bincount(idx, weights=(w * (idx + 1)) % 1000003, minlength=k)
-                    frame = {"fit": np.full(k, j, dtype=np.int32), "cluster": np.arange(k, dtype=np.int32),
-                             "cnt": cnt.astype(np.int64), "sse": sse, "chk": chk.astype(np.int64)}
-                    for i in range(dim):
-                        frame[f"s{i}"] = sums[:, i]
-                    frames.append(pd.DataFrame(frame))
-                return pd.concat(frames, ignore_index=True) if frames else None
+                    columns.append((np.full(k, j, dtype=np.int32), np.arange(k, dtype=np.int32), cnt.astype(np.int64), sse,
+                                    chk.astype(np.int64), *sums, *defined))
+                return pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*columns))))) if columns else None
 
             schema = ("fit int, cluster int, cnt long, sse double, chk long, "
-                      + ", ".join(f"s{i} double" for i in range(dim)))
-            partials = self._run(assign, schema)
-            if self.partitions * sum(f.k for _, f in active) <= DRIVER_SUM_LIMIT:
-                # Few partial rows: add them up on the driver and save a shuffle stage.
-                totals = partials.toPandas().groupby(["fit", "cluster"], as_index=False).sum()
-            else:
-                totals = (partials.groupBy("fit", "cluster")
-                          .agg(F.sum("cnt").alias("cnt"), F.sum("sse").alias("sse"), F.sum("chk").alias("chk"),
-                               *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
-                          .toPandas())
+                      + ", ".join(f"{c}{i} double" for c in "sn" for i in range(dim)))
+            totals = self._run(assign, schema).groupBy("fit", "cluster").agg(
+                *[F.sum(c).alias(c) for c in names[2:]]).toPandas()
+            by_fit = dict(list(totals.groupby("fit")))
             for j, f in active:
-                part = totals[totals["fit"] == j].set_index("cluster").reindex(range(f.k))
-                cnt = part["cnt"].fillna(0).to_numpy(dtype=np.int64)
-                chk = int(part["chk"].fillna(0).sum())
-                sums = part[[f"s{i}" for i in range(dim)]].fillna(0.0).to_numpy()
-                f.inertia = float(part["sse"].fillna(0.0).sum())
+                part = by_fit.get(j, totals.iloc[:0]).set_index("cluster").reindex(range(f.k)).fillna(0)
+                cnt = part["cnt"].to_numpy(dtype=np.int64)
+                chk = int(part["chk"].sum())
+                sums = part[[f"s{i}" for i in range(dim)]].to_numpy()
+                defined = part[[f"n{i}" for i in range(dim)]].to_numpy()
+                f.inertia = float(part["sse"].sum())
                 f.iterations += 1
                 f.last_used = f.centres.copy()
                 unchanged = f.counts is not None and np.array_equal(cnt, f.counts) and chk == f.checksum
                 new_centres = f.centres.copy()
-                nonempty = cnt > 0
-                new_centres[nonempty] = sums[nonempty] / cnt[nonempty, None]
+                new_centres[defined > 0] = sums[defined > 0] / defined[defined > 0]
                 f.counts, f.checksum = cnt, chk
                 if unchanged:
                     f.converged = True
@@ -236,80 +228,12 @@ class BatchKMeans:
                     f.centres = new_centres
         return fits
 
-    def run(self, fits: list[Fit], max_iter: int = 300) -> list[Fit]:
-        """Seed (k-means++) the fits that have no centres and iterate all to convergence.
-
-        When the cached points sit in one partition (at most ``ROWS_PER_PARTITION``
-        rows) the complete fit runs inside that single task, with the same steps
-        as the distributed path; otherwise every step is a distributed pass.
-        """
-        if self.partitions == 1:
-            return self._run_in_task(fits, max_iter)
+    def run(self, fits: list[Fit], max_iter: int | None = None) -> list[Fit]:
+        """Seed (k-means++) the fits that have no centres and iterate all to convergence."""
         if any(f.centres is None for f in fits):
             self.seed_plus_plus(fits)
         return self.lloyd(fits, max_iter)
 
-    def _run_in_task(self, fits: list[Fit], max_iter: int) -> list[Fit]:
-        dim = self.dim
-        state = [(j, f.k, f.salt, f.group, f.centres, f.counts, f.checksum) for j, f in enumerate(fits)]
-
-        def solve(batches):
-            pdf = pd.concat(list(batches), ignore_index=True)
-            all_ids = pdf["_id"].to_numpy()
-            all_groups = pdf["_g"].to_numpy()
-            all_x = pdf[[f"_x{i}" for i in range(dim)]].to_numpy(dtype=np.float64)
-            rows = []
-            for j, k, salt, group, centres, counts, checksum in state:
-                sel = slice(None) if group is None else all_groups == group
-                ids, x = all_ids[sel], all_x[sel]
-                if len(ids) == 0:
-                    continue
-                if centres is None:
-                    centres = np.zeros((k, dim))
-                    for step in range(k):
-                        u = _uniform(ids, salt * 1000003 + step)
-                        if step == 0:
-                            key = u
-                        else:
-                            _, d2 = _nearest(x, centres[:step])
-                            with np.errstate(divide="ignore"):
-                                key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
-                        centres[step] = x[np.lexsort((ids, key))[0]]
-                centres = centres.copy()
-                w = _checksum_weight(ids)
-                iterations, converged, inertia, last_used = 0, False, None, centres.copy()
-                for _ in range(max_iter):
-                    idx, d2 = _nearest(x, centres)
-                    cnt = np.bincount(idx, minlength=k).astype(np.int64)
-                    sums = np.stack([np.bincount(idx, weights=x[:, i], minlength=k) for i in range(dim)], axis=1)
-                    chk = int(np.bincount(idx, weights=(w * (idx + 1)) % 1000003, minlength=k).sum())
-                    inertia = float(d2.sum())
-                    iterations += 1
-                    last_used = centres.copy()
-                    unchanged = counts is not None and np.array_equal(cnt, counts) and chk == checksum
-                    counts, checksum = cnt, chk
-                    if unchanged:
-                        converged = True
-                        break
-                    nonempty = cnt > 0
-                    centres[nonempty] = sums[nonempty] / cnt[nonempty, None]
-                rows.append((j, centres.ravel().tolist(), counts.tolist(), checksum, inertia, iterations, converged,
-                             last_used.ravel().tolist()))
-            yield pd.DataFrame(rows, columns=["fit", "centres", "counts", "checksum", "inertia", "iterations",
-                                              "converged", "last_used"])
-
-        schema = ("fit int, centres array<double>, counts array<long>, checksum long, inertia double, "
-                  "iterations int, converged boolean, last_used array<double>")
-        for r in self.points.mapInPandas(solve, schema).collect():
-            f = fits[r["fit"]]
-            f.centres = np.array(r["centres"]).reshape(f.k, dim)
-            f.last_used = np.array(r["last_used"]).reshape(f.k, dim)
-            f.counts = np.array(r["counts"], dtype=np.int64)
-            f.checksum, f.inertia = r["checksum"], r["inertia"]
-            f.iterations += r["iterations"]
-            f.converged = r["converged"]
-        return fits
-
     # -- labels ---------------------------------------------------------------
     def labels(self, fits: dict[tuple, np.ndarray], key_cols: list[str]) -> DataFrame:
         """Label every point under each given set of centres.
@@ -328,7 +252,7 @@ class BatchKMeans:
         def dist(c):
             total = None
             for i in range(dim):
-                term = F.pow(F.col(f"_x{i}") - c[f"c{i}"], 2)
+                term = F.coalesce(F.pow(F.col(f"_x{i}") - c[f"c{i}"], 2), F.lit(0.0))
                 total = term if total is None else total + term
             return total
 
@@ -351,7 +275,7 @@ class BatchKMeans:
         table = spark.createDataFrame(rows, f"_g int, centres array<{st}>")
 
         def dist(c):
-            return sum((F.col(f"_x{i}") - c[f"c{i}"]) ** 2 for i in range(dim))
+            return sum(F.coalesce((F.col(f"_x{i}") - c[f"c{i}"]) ** 2, F.lit(0.0)) for i in range(dim))
 
         best = F.array_min(F.transform("centres", lambda c: F.struct(dist(c).alias("d"), c["cid"].alias("cid"))))
         return (self.points.join(F.broadcast(table), "_g")
@@ -372,7 +296,7 @@ class BatchKMeans:
         table = spark.createDataFrame(rows, f"k int, runs array<array<{st}>>")
 
         def dist(c):
-            return sum((F.col(f"_x{i}") - c[f"c{i}"]) ** 2 for i in range(dim))
+            return sum(F.coalesce((F.col(f"_x{i}") - c[f"c{i}"]) ** 2, F.lit(0.0)) for i in range(dim))
 
         labels = F.transform("runs", lambda r: F.array_min(
             F.transform(r, lambda c: F.struct(dist(c).alias("d"), c["cid"].alias("cid"))))["cid"])
@@ -381,7 +305,7 @@ class BatchKMeans:
 
 
 def best_of_starts(points: BatchKMeans, ks: list[int], seeds: list[int], n_init: int = 20,
-                   max_iter: int = 300, groups: list[int] | None = None) -> dict[tuple, Fit]:
+                   max_iter: int | None = None, groups: list[int] | None = None) -> dict[tuple, Fit]:
     """For every (k, seed), K-Means++ with ``n_init`` starts; keep the lowest
     within-cluster sum of squares among starts whose clusters are all non-empty.
 

@@ -165,13 +165,14 @@ def intervention_candidates(scores: DataFrame, fp: DataFrame, q: float = 0.75) -
     eligible = scores.where(F.col("group") == GROUP_A)
     thr = exact_quantiles(eligible.withColumn("_all", F.lit(1)), ["_all"], "upgrade_probability",
                           {"threshold": q}).select("threshold", F.col("n").alias("eligible"))
+    year = eligible.agg(F.max("year").cast("int").alias("year"))
     raw = fp.select("customer_id", "year", *[F.col(c).cast("double").alias(c) for c in PREDICTORS])
     picked = (eligible.crossJoin(F.broadcast(thr)).where(F.col("upgrade_probability") >= F.col("threshold"))
               .join(raw, ["customer_id", "year"]))
     order = Window.orderBy(F.col("upgrade_probability").desc(), "customer_id")
     out = picked.select("customer_id", "year", F.lit("Mid-Value Customers").alias("current_segment"), *PREDICTORS,
                         "upgrade_probability", "threshold", F.row_number().over(order).alias("rank"))
-    summary = out.groupBy().agg(F.count(F.lit(1)).alias("selected")).crossJoin(thr).select(
-        F.lit(None).cast("int").alias("year"), F.col("eligible").cast("bigint"), F.lit(q).alias("quantile"),
+    summary = out.groupBy().agg(F.count(F.lit(1)).alias("selected")).crossJoin(thr).crossJoin(year).select(
+        "year", F.col("eligible").cast("bigint"), F.lit(q).alias("quantile"),
         "threshold", F.col("selected").cast("bigint"))
     return out, summary

@@ -27,31 +27,22 @@ def rfm_features(mart: DataFrame) -> DataFrame:
         F.log1p(F.col("total_revenue")).alias("log_monetary"))
 
 
-def clusterable(rfm: DataFrame) -> DataFrame:
-    """Customers whose three clustering features are defined.
-
-    ln(1 + monetary) has no value when discounts push a customer's net revenue
-    below -1; such customers cannot be placed in the feature space and are left
-    unscored instead of being given invented values.
-    """
-    return rfm.where(F.col("recency").isNotNull() & F.col("log_frequency").isNotNull()
-                     & F.col("log_monetary").isNotNull())
-
-
-def standardize(df: DataFrame, columns: dict[str, str], keep: list[str], by: list[str] | None = None) -> DataFrame:
+def standardize(df: DataFrame, columns: dict[str, str], keep: list[str], by: list[str] | None = None,
+                required: tuple[str, ...] = ()) -> DataFrame:
     """Population z-scores of ``columns`` (source -> output name), optionally per group.
 
-    A column with zero spread scales to 0.  Missing values are an error: the job
-    fails rather than returning partial rows.
+    A column with zero spread scales to 0.  A missing value stays missing and is left
+    out of mean and spread, except in the ``required`` columns: there it is an error and
+    no rows are returned.
     """
     by = by or []
     stats = df.groupBy(*by).agg(
         *[F.avg(c).alias(f"_mean_{c}") for c in columns],
         *[F.stddev_pop(c).alias(f"_std_{c}") for c in columns],
-        F.sum(sum((F.col(c).isNull().cast("int") for c in columns), F.lit(0))).alias("_nulls"))
+        F.sum(sum((F.col(c).isNull().cast("int") for c in required), F.lit(0))).alias("_nulls"))
     missing = stats.agg(F.sum("_nulls")).first()[0]
     if missing:
-        raise ValueError(f"standardize: {missing} missing feature values in {sorted(columns)}")
+        raise ValueError(f"standardize: {missing} missing values in {sorted(required)}")
     joined = df.join(F.broadcast(stats), by) if by else df.crossJoin(F.broadcast(stats))
     out = []
     for c, name in columns.items():
@@ -69,8 +60,10 @@ def standardize_summary(scaled: DataFrame, columns=Z_COLUMNS) -> DataFrame:
 
 
 def standardize_rfm(features: DataFrame) -> DataFrame:
+    """One row per customer; z_monetary is NULL where ln(1 + monetary) is undefined."""
     return standardize(features, {"recency": "z_recency", "log_frequency": "z_frequency",
-                                  "log_monetary": "z_monetary"}, ["customer_id"])
+                                  "log_monetary": "z_monetary"}, ["customer_id"],
+                       required=("recency", "frequency", "monetary"))
 
 
 def value_order(centres: np.ndarray) -> list[int]:
@@ -92,7 +85,7 @@ class RfmClusters:
         self.scaled = scaled
         self.engine = BatchKMeans(scaled, id_col, list(features))
 
-    def fit(self, ks, seeds=(42,), n_init: int = 20, max_iter: int = 300) -> dict[tuple[int, int], Fit]:
+    def fit(self, ks, seeds=(42,), n_init: int = 20, max_iter: int | None = None) -> dict[tuple[int, int], Fit]:
         return best_of_starts(self.engine, list(ks), list(seeds), n_init=n_init, max_iter=max_iter)
 
     def labels(self, fits: dict[tuple[int, int], Fit], key_cols=("k", "seed")) -> DataFrame:
@@ -111,7 +104,8 @@ class RfmClusters:
                          F.col("point_1").alias("z_frequency"), F.col("point_2").alias("z_monetary"))
 
     def lloyd(self, k: int = 3, max_iter: int = 100) -> Fit:
-        score = F.col("_x1") + F.col("_x2") - F.col("_x0")
+        known = [F.coalesce(f"_x{i}", F.lit(0.0)) for i in range(3)]
+        score = known[1] + known[2] - known[0]
         fit = value_ordered_start(self.engine, score, k)
         self.engine.run([fit], max_iter=max_iter)
         return fit
@@ -137,11 +131,11 @@ def lloyd_segments(scaled: DataFrame, k: int = 3, max_iter: int = 100) -> DataFr
 def score_customers(mart: DataFrame, scored_at: dt.datetime | None = None, seed: int = 42,
                     n_init: int = 20) -> DataFrame:
     """Low, Mid and High value segments of buying customers from a three-cluster fit."""
-    scaled = standardize_rfm(cut_lineage(clusterable(rfm_features(mart))))
+    scaled = standardize_rfm(cut_lineage(rfm_features(mart)))
     clusters = RfmClusters(scaled)
     fit = clusters.fit([3], [seed], n_init=n_init)[(3, seed)]
     names = segment_names(fit.last_used)
-    when = scored_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    when = scored_at or dt.datetime.now(dt.timezone.utc)
     name_col = F.element_at(F.create_map(*[x for cid, n in sorted(names.items())
                                             for x in (F.lit(cid), F.lit(n))]), F.col("cluster_id"))
     labels = clusters.engine.labels({(3,): fit.last_used}, ["k"])

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplens.operators import (cluster_quality, distributions, drivers, marts, migration, propensity,
+from shoplens.operators import (cluster_quality, distributions, drivers, marts, migration, propensity, reports,
                                 quality, segmentation, yearly)
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import cut_lineage
@@ -135,6 +135,23 @@ def bridge_sales_promotion(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).bridge_sales_promotion
 
 
+# reports on the facts
+def inventory_health(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.inventory_health(_wh(spark, folder).fact_inventory_snapshot)
+
+
+def promotion_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    used = wh.order_items.select(F.explode(F.array("promo_id", "secondary_promo_id")).alias("promo_id"))
+    return reports.promotion_uplift(wh.fact_sales, wh.dim_product, wh.bridge_sales_promotion,
+                                    used.where("promo_id is not null").distinct())
+
+
+def traffic_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return reports.traffic_conversion(wh.fact_web_traffic, wh.dim_traffic_source, wh.fact_order)
+
+
 # customer mart
 def mart_customer(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).mart_customer
@@ -168,13 +185,15 @@ def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    """Population z-scores of every buying customer; fails if a feature is undefined."""
-    return segmentation.standardize_rfm(segmentation.rfm_features(_wh(spark, folder).mart_customer))
+    """Population z-scores of every buying customer; their spread is stored as ``rfm_scaling``."""
+    scaled = _scaled(_wh(spark, folder))
+    _replace_table(segmentation.standardize_summary(scaled), "rfm_scaling")
+    return scaled
 
 
 def _scaled(wh: Warehouse) -> DataFrame:
-    """z-scores of the customers whose features are defined, the input of every fit."""
-    rfm = cut_lineage(segmentation.clusterable(segmentation.rfm_features(wh.mart_customer)))
+    """z-scores of every buying customer, the input of every fit."""
+    rfm = cut_lineage(segmentation.rfm_features(wh.mart_customer))
     return segmentation.standardize_rfm(rfm)
 
 
@@ -201,7 +220,8 @@ def score_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _segmented_mart(wh: Warehouse) -> DataFrame:
-    scores = cut_lineage(segmentation.score_customers(wh.mart_customer))
+    """The customer mart with the segments of a score table that is brought up to date first."""
+    scores = _replace_table(segmentation.score_customers(wh.mart_customer), "customer_segment")
     return marts.mart_customer(wh.customers, wh.locations, wh.orders, wh.fulfilled_orders, scores)
 
 
@@ -273,7 +293,7 @@ class _Clusters:
     """Standardized RFM points of one folder with the fits a job asks for."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.rfm = cut_lineage(segmentation.clusterable(_rfm(spark, folder)))
+        self.rfm = cut_lineage(_rfm(spark, folder))
         self.scaled = segmentation.standardize_rfm(self.rfm)
         self.clusters = segmentation.RfmClusters(self.scaled)
 
@@ -544,7 +564,9 @@ def coefficient_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def intervention_candidates(spark: SparkSession, folder: str) -> DataFrame:
     m = _Migration(spark, folder)
-    return propensity.intervention_candidates(m.model[1], m.features)[0]
+    candidates, summary = propensity.intervention_candidates(m.model[1], m.features)
+    _replace_table(summary, "intervention_summary")
+    return candidates
 
 
 # data-quality checks

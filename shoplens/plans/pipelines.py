@@ -83,7 +83,7 @@ def segmentation_study(spark: SparkSession, wh: Warehouse, seed: int = 42, stabi
     """
     from shoplens.operators import segmentation
 
-    rfm = cut_lineage(segmentation.clusterable(segmentation.rfm_features(wh.mart_customer)))
+    rfm = cut_lineage(segmentation.rfm_features(wh.mart_customer))
     scaled = segmentation.standardize_rfm(rfm)
     clusters = segmentation.RfmClusters(scaled)
     try:

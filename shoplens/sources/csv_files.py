@@ -117,6 +117,9 @@ def csv_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+DATE_FORMAT = "yyyy-MM-dd"
+
+
 def is_date_column(name: str) -> bool:
     n = name.lower()
     return n == "date" or n.endswith("_date")
@@ -125,7 +128,7 @@ def is_date_column(name: str) -> bool:
 def typed_table(df: DataFrame, table: str, strict_dates: bool = True) -> DataFrame:
     """Select the raw table's columns by name from a text frame and cast them.
 
-    Strict: a non-empty date that does not parse fails the load.
+    Strict: a non-empty date or number that cannot be read fails the load.
     """
     schema = [f.strip().split(" ", 1) for f in RAW_SCHEMAS[table].split(",")]
     present = {c.lower(): c for c in df.columns}
@@ -134,23 +137,19 @@ def typed_table(df: DataFrame, table: str, strict_dates: bool = True) -> DataFra
         src = present.get(name.lower())
         value = F.col(src) if src else F.lit(None).cast("string")
         cols.append((name, typ, value))
-    if strict_dates:
-        dates = [(n, v) for n, t, v in cols if is_date_column(n)]
-        if dates:
-            bad = df.agg(*[F.count_if(v.isNotNull() & (F.trim(v) != "") & F.try_to_date(v).isNull()).alias(n)
-                           for n, v in dates]).first()
-            failing = {n: bad[n] for n, _ in dates if bad[n]}
-            if failing:
-                raise ValueError(f"unparsable dates in {table}: {failing}")
-    out = []
-    for n, t, v in cols:
-        if t.upper() == "DATE":
-            out.append(F.try_to_date(v).alias(n))
-        elif t.upper() == "STRING":
-            out.append(v.alias(n))
-        else:
-            out.append(v.try_cast(t.lower()).alias(n))
-    return df.select(*out)
+    def typed(kind: str, value: Column) -> Column:
+        if kind.upper() == "STRING":
+            return value
+        return F.try_to_date(F.trim(value), DATE_FORMAT) if kind.upper() == "DATE" else value.try_cast(kind.lower())
+
+    checked = [(n, t, v) for n, t, v in cols if t.upper() != "STRING"]
+    if strict_dates and checked:
+        bad = df.agg(*[F.count_if(v.isNotNull() & (F.trim(v) != "") & typed(t, v).isNull()).alias(n)
+                       for n, t, v in checked]).first()
+        failing = {n: bad[n] for n, _, _ in checked if bad[n]}
+        if failing:
+            raise ValueError(f"unreadable values in {table}: {failing}")
+    return df.select(*[typed(t, v).alias(n) for n, t, v in cols])
 
 
 def read_dates_lenient(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
@@ -159,7 +158,7 @@ def read_dates_lenient(spark: SparkSession, path: str, table: str | None = None)
     raw = read_csv_strings(spark, path)
     if table:
         return typed_table(raw, table, strict_dates=False)
-    return raw.select(*[F.try_to_date(F.col(c)).alias(c) if c in KNOWN_DATE_COLUMNS else F.col(c)
+    return raw.select(*[F.try_to_date(F.col(c), DATE_FORMAT).alias(c) if c in KNOWN_DATE_COLUMNS else F.col(c)
                         for c in raw.columns])
 
 

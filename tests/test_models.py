@@ -101,14 +101,14 @@ def test_logistic_fit_has_zero_penalized_gradient(spark):
     assert scores.count() == len(rows) - len(train)
 
 
-def test_distributed_and_single_task_fits_agree(planted, monkeypatch):
+def test_fits_do_not_depend_on_partitions(planted, monkeypatch):
     from shoplens.operators import kmeans
 
     points = planted.drop("truth")
     single = kmeans.BatchKMeans(points, "customer_id", ["z_recency", "z_frequency", "z_monetary"])
     monkeypatch.setattr(kmeans, "ROWS_PER_PARTITION", 40)
     spread = kmeans.BatchKMeans(points, "customer_id", ["z_recency", "z_frequency", "z_monetary"])
-    assert single.partitions == 1 and spread.partitions > 1
+    assert single.points.rdd.getNumPartitions() == 1 and spread.points.rdd.getNumPartitions() > 1
     a = kmeans.best_of_starts(single, [2, 3], [7], n_init=4)
     b = kmeans.best_of_starts(spread, [2, 3], [7], n_init=4)
     for key in a:
@@ -157,3 +157,27 @@ def test_auc_and_average_precision_match_brute_force(spark):
     assert math.isclose(r["roc_auc"], auc, rel_tol=1e-12)
     assert math.isclose(r["average_precision"], ap, rel_tol=1e-12)
     assert r["test_rows"] == 400
+
+
+def test_customers_with_an_undefined_feature_are_clustered(spark):
+    """Made-up points; two lack a coordinate, which adds nothing to distances and means."""
+    from shoplens.operators import segmentation
+
+    rng = random.Random(3)
+    rows = [(i, *(rng.gauss(6 * (i % 3), 0.3) for _ in range(3))) for i in range(90)]
+    rows += [(100, 0.0, 0.0, None), (101, 12.0, 12.0, None)]
+    points = spark.createDataFrame(rows, "customer_id long, z_recency double, z_frequency double, z_monetary double")
+    for labels in (segmentation.kmeans_segments(points, n_init=3), segmentation.lloyd_segments(points)):
+        cluster = {r["customer_id"]: r["cluster_id"] for r in labels.collect()}
+        assert len(cluster) == 92 and cluster[100] == cluster[0] and cluster[101] == cluster[2]
+
+
+def test_only_undefined_logarithms_may_be_missing(spark):
+    from shoplens.operators.segmentation import standardize_rfm
+
+    schema = "customer_id long, recency int, frequency long, monetary double, log_frequency double, log_monetary double"
+    rows = [(1, 5, 1, 10.0, 0.7, 2.4), (2, 7, 2, -3.0, 1.1, None), (3, 9, 2, 20.0, 1.1, 3.0)]
+    scaled = {r[0]: r for r in standardize_rfm(spark.createDataFrame(rows, schema)).collect()}
+    assert scaled[2]["z_monetary"] is None and math.isclose(scaled[1]["z_monetary"], -1) and math.isclose(scaled[3]["z_monetary"], 1)
+    with pytest.raises(ValueError, match="missing values"):
+        standardize_rfm(spark.createDataFrame([(1, None, 1, 10.0, 0.7, 2.4)], schema))
