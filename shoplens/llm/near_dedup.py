@@ -19,7 +19,8 @@ from shoplens.llm.storage import stored
 
 SHINGLE = 5
 PARTS, BANDS = 64, 16  # numbers of a signature, and the bands of four numbers into which it is cut
-NEIGHBOURS = 3  # of each text in the order of a band, with which it is compared
+NEIGHBOURS = 3  # of each text in the order of a band, with which it is compared first
+BLOCK = 64  # texts of a bucket that meet another such block at once
 
 
 def shingles(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -88,6 +89,22 @@ def similarity(first: pa.Array, second: pa.Array) -> np.ndarray:
     return common / np.maximum(np.bincount(pair, count, pairs) - common, 1)
 
 
+def similarities(first: pa.Array, second: pa.Array) -> np.ndarray:
+    """Exact weighted Jaccard similarity of every text in ``first`` to every text in ``second``."""
+    text, shingle, count, _ = shingles(pa.concat_arrays([first, second]))
+    codes = np.unique(shingle, return_inverse=True)[1]
+    sizes = np.bincount(text, count, len(first) + len(second))
+    starts = np.searchsorted(text, np.arange(len(first) + 1))
+    others, other_codes, other_count = (x[starts[-1]:] for x in (text - len(first), codes, count))
+    own = np.zeros(len(codes))
+    common = np.zeros((len(first), len(second)))
+    for i, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
+        own[codes[a:b]] = count[a:b]
+        common[i] = np.bincount(others, np.minimum(own[other_codes], other_count), len(second))
+        own[codes[a:b]] = 0
+    return common / np.maximum(sizes[:len(first), None] + sizes[None, len(first):] - common, 1)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch.column(1)):
@@ -160,6 +177,42 @@ def _verified(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
             .select("a", "b", "text_a", "text_b").mapInArrow(check, "a bigint, b bigint"))
 
 
+def links_across_groups(single: DataFrame, groups: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """All near copies that agree in a band but are not in one group yet: rows (a, b).
+
+    In each bucket, the texts outside its largest group meet all texts of the bucket, block by
+    block.  A task holds two blocks at a time, never a whole bucket, and only links leave it.
+    """
+    rows = (single.select("doc_id", "bands").join(groups.toDF("doc_id", "component"), "doc_id", "left")
+            .select("doc_id", F.coalesce("component", "doc_id").alias("group"), F.posexplode("bands").alias("band", "bucket")))
+    sizes = rows.groupBy("band", "bucket", "group").agg(F.count(F.lit(1)).alias("n"))
+    buckets = stored(
+        sizes.groupBy("band", "bucket")
+        .agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.max("n").alias("most"), F.sum("n").alias("n")).where("n > most")
+        .select("band", "bucket", "main", F.ceil((F.col("n") - F.col("most")) / BLOCK).alias("others"),
+                F.ceil(F.col("most") / BLOCK).alias("mains")), "open-buckets")
+    place = F.xxhash64("doc_id")
+    members = rows.join(buckets, ["band", "bucket"]).withColumn(
+        "block", F.when(F.col("group") != F.col("main"), F.pmod(place, "others")).otherwise(F.col("others") + F.pmod(place, "mains")))
+    blocks = stored(members.join(docs.select("doc_id", "text"), "doc_id").groupBy("band", "bucket", "block").agg(
+        F.collect_list("doc_id").alias("ids"), F.collect_list("group").alias("groups"), F.collect_list("text").alias("texts")), "blocks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                ids, group, texts, other_ids, other_group, other_texts = (column[row].values for column in batch.columns)
+                alike = similarities(texts, other_texts) >= least - 1e-12
+                a, b = np.nonzero(alike & (group.to_numpy()[:, None] != other_group.to_numpy()[None]))
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), other_ids.take(pa.array(b))], ["a", "b"])
+
+    meetings = (buckets.select("band", "bucket", "mains", "others", F.explode(F.expr("sequence(0, others - 1)")).alias("block"))
+                .select("band", "bucket", "block", F.explode(F.expr("sequence(block, others + mains - 1)")).alias("other_block")))
+    return (meetings.join(blocks, ["band", "bucket", "block"])
+            .join(blocks.toDF("band", "bucket", "other_block", "other_ids", "other_groups", "other_texts"), ["band", "bucket", "other_block"])
+            .where("block != other_block or size(ids) > 1")
+            .select("ids", "groups", "texts", "other_ids", "other_groups", "other_texts").mapInArrow(compare, "a bigint, b bigint"))
+
+
 def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many numbers the signatures of each pair share, as a part of all."""
     for batch in batches:
@@ -195,7 +248,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
             .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
             .where("group_a is null or group_b is null or group_a != group_b").select("a", "b"))
     links = links.unionAll(stored(_verified(rest, docs, least), "links"))
-    groups = components(links)
+    groups = stored(components(links), "groups")
+
+    # Neighbours have joined most of each group; whatever else a bucket holds is compared in full.
+    more = stored(links_across_groups(single, groups, docs, least), "links")
+    groups = components(groups.toDF("a", "b").unionAll(more))
 
     group = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "whole", "size", F.coalesce("component", "first").alias("group_id"))
