@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplens.functions.stats import exact_quantiles
-from shoplens.functions.windows import running_totals
+from shoplens.functions.windows import global_rank, running_totals
 from shoplens.operators.drivers import GROUP_A, GROUP_B
 
 # The seven predictors of the upgrade model.
@@ -169,10 +169,10 @@ def intervention_candidates(scores: DataFrame, fp: DataFrame, q: float = 0.75) -
     raw = fp.select("customer_id", "year", *[F.col(c).cast("double").alias(c) for c in PREDICTORS])
     picked = (eligible.crossJoin(F.broadcast(thr)).where(F.col("upgrade_probability") >= F.col("threshold"))
               .join(raw, ["customer_id", "year"]))
-    order = Window.orderBy(F.col("upgrade_probability").desc(), "customer_id")
-    out = picked.select("customer_id", "year", F.lit("Mid-Value Customers").alias("current_segment"), *PREDICTORS,
-                        "upgrade_probability", "threshold", F.row_number().over(order).alias("rank"))
-    summary = out.groupBy().agg(F.count(F.lit(1)).alias("selected")).crossJoin(thr).crossJoin(year).select(
+    ranked = global_rank(picked, [F.col("upgrade_probability").desc(), F.col("customer_id")])
+    out = ranked.select("customer_id", "year", F.lit("Mid-Value Customers").alias("current_segment"), *PREDICTORS,
+                        "upgrade_probability", "threshold", (F.col("rank") + 1).cast("int").alias("rank"))
+    summary = picked.groupBy().agg(F.count(F.lit(1)).alias("selected")).crossJoin(thr).crossJoin(year).select(
         "year", F.col("eligible").cast("bigint"), F.lit(q).alias("quantile"),
         "threshold", F.col("selected").cast("bigint"))
     return out, summary

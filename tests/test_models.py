@@ -181,3 +181,17 @@ def test_only_undefined_logarithms_may_be_missing(spark):
     assert scaled[2]["z_monetary"] is None and math.isclose(scaled[1]["z_monetary"], -1) and math.isclose(scaled[3]["z_monetary"], 1)
     with pytest.raises(ValueError, match="missing values"):
         standardize_rfm(spark.createDataFrame([(1, None, 1, 10.0, 0.7, 2.4)], schema))
+
+
+def test_intervention_candidates_are_ranked_from_the_threshold_up(spark):
+    scores = spark.range(400).selectExpr("id as customer_id", "2023 as year", f"if(id % 4 = 0, '{GROUP_B}', '{GROUP_A}') as `group`",
+                                         "(id * 37 % 101) / 101 as upgrade_probability")
+    features = spark.range(400).selectExpr("id as customer_id", "2023 as year", *[f"id as {c}" for c in propensity.PREDICTORS])
+    found, summary = propensity.intervention_candidates(scores, features)
+    rows = sorted(found.collect(), key=lambda r: r["rank"])
+    chances = np.array([i * 37 % 101 / 101 for i in range(400) if i % 4])
+    threshold = np.quantile(chances, 0.75)
+    assert [r["rank"] for r in rows] == list(range(1, int((chances >= threshold).sum()) + 1))
+    order = [(-r["upgrade_probability"], r["customer_id"]) for r in rows]
+    assert order == sorted(order)
+    assert [tuple(r) for r in summary.collect()] == [(2023, 300, 0.75, pytest.approx(threshold), len(rows))]
