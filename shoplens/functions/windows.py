@@ -59,23 +59,25 @@ def global_rank(df: DataFrame, order: list[Column], out: str = "rank",
 
 
 def running_totals(df: DataFrame, value: str, cols: list[str], descending: bool = False,
-                   buckets: int = 64) -> DataFrame:
+                   buckets: int = 64, by: tuple | list = ()) -> DataFrame:
     """Inclusive running sums of ``cols`` over rows ordered by a distinct ``value``.
 
-    Rows are cut into ranges of similar size by approximate quantiles; range totals
-    give each range's offset (a table of at most ``buckets`` rows) and the running
-    sum inside a range is a window over that range alone, so no task orders the
-    whole frame.  Adds ``cum_<col>`` for every column.
+    ``by`` names non-null columns whose groups are summed apart.  The rows of each group are
+    cut into ranges of similar size by approximate quantiles; range totals give each
+    range's offset (at most ``buckets`` rows a group) and the running sum inside a
+    range is a window over that range alone, so no task orders a whole group.  Adds
+    ``cum_<col>`` for every column.
     """
     key = -F.col(value) if descending else F.col(value)
     d = df.withColumn("_v", key)
     cuts = [i / buckets for i in range(1, buckets)]
-    bounds = d.agg(F.percentile_approx("_v", cuts, 10000).alias("_b"))
-    b = d.crossJoin(bounds).withColumn("_k", F.size(F.filter("_b", lambda x: x < F.col("_v")))).drop("_b")
-    totals = b.groupBy("_k").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
-    before = Window.orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_k", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
-                                    for c in cols])
-    inside = Window.partitionBy("_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return b.join(F.broadcast(offsets), "_k").select(
+    bounds = d.groupBy(*by).agg(F.percentile_approx("_v", cuts, 10000).alias("_b"))
+    b = (d.join(bounds, list(by)) if by else d.crossJoin(bounds)).withColumn(
+        "_k", F.coalesce(F.size(F.filter("_b", lambda x: x < F.col("_v"))), F.lit(0))).drop("_b")
+    totals = b.groupBy(*by, "_k").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.partitionBy(*by).orderBy("_k").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_k", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                         for c in cols])
+    inside = Window.partitionBy(*by, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return b.join(offsets, [*by, "_k"]).select(
         *df.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(inside)).alias(f"cum_{c}") for c in cols])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplens.functions.stats import (chi_square_upper_p, corrected_skewness, exact_quantiles, moments,
                                       student_t_two_sided_p)
+from shoplens.functions.windows import running_totals
 from shoplens.operators.yearly import HIGH, MID
 
 GROUP_A = "Group A: Mid-Stay Potential"
@@ -215,10 +216,9 @@ def mann_whitney(long: DataFrame, by: tuple = ()) -> DataFrame:
     keys = [*by, "feature"]
     counts = long.groupBy(*keys, "value").agg(
         F.count_if(F.col("group") == GROUP_A).alias("ca"), F.count_if(F.col("group") == GROUP_B).alias("cb"))
-    run = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
     t = F.col("ca") + F.col("cb")
-    ranked = counts.select("*", F.coalesce(F.sum(t).over(run), F.lit(0)).alias("before"))
-    mid = F.col("before") + (t + 1) / 2.0
+    ranked = running_totals(counts.withColumn("t", t), "value", ["t"], by=keys)
+    mid = F.col("cum_t") - t + (t + 1) / 2.0
     agg = ranked.groupBy(*keys).agg(
         F.sum("ca").alias("n_a"), F.sum("cb").alias("n_b"), F.sum(F.col("cb") * mid).alias("rb"),
         F.sum(t.cast("double") ** 3 - t).alias("ties"))
