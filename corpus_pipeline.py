@@ -11,33 +11,56 @@ from shoplens.llm.storage import stored, work_folder
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(chosen.select("row_id"), "row_id", "left_semi").select(docs.columns)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The texts under their row_id, which unlike doc_id is never missing and never repeats."""
+    return docs.select(F.col("row_id").alias("doc_id"), "text")
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each group (row_id, group) the row with the smallest doc_id; missing ones come last."""
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row_id")
+    first = docs.select("row_id", "doc_id").join(groups, "row_id").groupBy("group").agg(F.min(order).alias("first"))
+    return _only(docs, first.select("first.row_id"))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop rows whose text the quality classifier rejects, and number the others.
+
+    The column ``row_id`` is added, by which the later stages choose rows.  It is fixed once the
+    result is written, so the next stage must read the written rows.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(4, 2))
-    return _only(docs, quality.score_quality(docs, labels).where("score >= 0.7"))
+    rows = docs.withColumn("row_id", F.monotonically_increasing_id())
+    return quality.score_quality(rows, labels, keep=rows.columns).where("score >= 0.7").select(rows.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one row of each text."""
     index = exact_dedup.DigestIndex(spark, work_folder(spark, "digest-index"))
-    return _only(docs, exact_dedup.deduplicate(docs, index).where("kept"))
+    found = exact_dedup.deduplicate(_by_row(docs), index)
+    return _one_of_each(docs, found.select(F.col("doc_id").alias("row_id"), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return _only(docs, near_dedup.near_duplicates(docs).where("kept"))
+    """Keep one row of each group of near copies."""
+    found = near_dedup.near_duplicates(_by_row(docs))
+    return _one_of_each(docs, found.select(F.col("doc_id").alias("row_id"), F.col("group_id").alias("group")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics get their target shares."""
-    return _only(docs, mixing.sample_mixture(mixing.with_topic(docs)).where("sampled"))
+    """Sample rows so that sources, languages and topics get their target shares.
+
+    Rows without a doc_id are drawn by their text, each on its own.
+    """
+    named = docs.withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))
+    return _only(docs, mixing.sample_mixture(mixing.with_topic(named), keep=["row_id"]).where("sampled"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the remaining documents into sequences of 2,048 tokens."""
+    """Pack the remaining documents into sequences of 2,048 tokens; a missing doc_id stays missing."""
     return packing.pack(docs, tokenizer_file(), end_id=0, capacity=2048)
 
 

@@ -8,6 +8,7 @@ DataFrame work; no cell or document leaves Spark.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -63,20 +64,20 @@ def rake(cells: DataFrame, properties: tuple[str, ...], share: float, evenness:
 
 
 def sample_mixture(docs: DataFrame, share: float = 0.5, evenness: float = 0.3, seed: int = 42,
-                   properties: tuple[str, ...] = PROPERTIES) -> DataFrame:
+                   properties: tuple[str, ...] = PROPERTIES, keep: Sequence[str] = ()) -> DataFrame:
     """Draw documents so that their tokens follow the raked shares.
 
     ``docs`` needs doc_id, text and the ``properties``; other columns are ignored.  A missing
     property is a value of its own, a missing text counts as empty.  Returns one row per document:
-    doc_id, the properties, tokens, probability and sampled.  Draws depend on doc_id and ``seed``
+    doc_id, the columns ``keep``, the properties, tokens, probability and sampled.  Draws depend on doc_id and ``seed``
     alone, so repeated rows are drawn together and a repeated run draws the same documents.
     """
-    sized = stored(docs.select("doc_id", *properties, _tokens(F.col("text")).alias("tokens")), "document-sizes")
+    sized = stored(docs.select("doc_id", *keep, *properties, _tokens(F.col("text")).alias("tokens")), "document-sizes")
     cells = stored(sized.groupBy(*properties).agg(F.sum("tokens").alias("tokens")), "cells")
     chances = rake(cells, properties, share, evenness).select(
         *[F.col(name).alias(f"_{name}") for name in properties], (F.col("wanted") / F.col("tokens")).alias("probability"))
     same = reduce(Column.__and__, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in properties])
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     return sized.join(chances, same).select(
-        "doc_id", *properties, F.col("tokens").cast("long").alias("tokens"), "probability",
+        "doc_id", *keep, *properties, F.col("tokens").cast("long").alias("tokens"), "probability",
         (draw < F.col("probability")).alias("sampled"))

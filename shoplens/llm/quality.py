@@ -6,12 +6,13 @@ keeps most of them at zero.  Tasks score whole texts as sparse dot products.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DoubleType, StructType
 
 from shoplens.llm.encoding import split_words, text_slices
 from shoplens.llm.hashing import word_hashes
@@ -76,12 +77,14 @@ def train(texts: pa.Array, labels: list[int], bits: int = BITS, passes: int = 4,
     return (w[:-1] * scale).astype("f4"), float(w[-1])
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 6000) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 6000,
+                  keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The probability that a text is labelled 1, for every document.
 
     Learns from at most ``most`` rows of ``labels`` (doc_id and a 0/1 column ``label``).  ``docs``
     needs doc_id and text; other columns are ignored.  A missing or empty text scores by the
-    constant alone.  Without labelled rows every score is 0.5.  Returns doc_id and score.
+    constant alone.  Without labelled rows every score is 0.5.  Returns the columns ``keep`` of every
+    row and its score.
     """
     texts, known = labelled_texts(docs, labels, label, most)
     table, constant = train(texts, known) if known else (np.zeros(1 << BITS, "f4"), 0.0)
@@ -89,10 +92,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(1)):
-                grams, bounds = ngrams(batch.column(1)[part])
+            texts = batch.column("text")
+            for part in text_slices(texts):
+                grams, bounds = ngrams(texts[part])
                 logits = _means(shared.value[grams].sum(axis=1, dtype="f8"), bounds) + constant
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[part], pa.array(1 / (1 + np.exp(-np.clip(logits, -500, 500))))], ["doc_id", "score"])
+                    [*(batch.column(name)[part] for name in keep), pa.array(1 / (1 + np.exp(-np.clip(logits, -500, 500))))],
+                    [*keep, "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double")
+    schema = StructType(docs.select(*keep).schema.fields).add("score", DoubleType())
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(score, schema)
