@@ -49,14 +49,19 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
     document: doc_id, keep_id (the document that stays), group_size (documents of ``docs``
     with this text), kept and text_sha256.  A missing text counts as empty; of equal texts
-    in ``docs`` the smallest doc_id stays, unless the index knows the text from before.
+    in ``docs`` the smallest doc_id stays, unless the index knows the text from before.  Of
+    repeated rows one is kept.
     An empty table gives no rows and leaves the index as it is.
     """
-    digests = stored(docs.select("doc_id", text_digest(F.col("text")).alias("digest")), "digests")
+    digests = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_digest(F.col("text")).alias("digest")), "digests")
     groups = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     index.add(groups)
+    known = groups.drop("keep_id").join(index.rows().hint("merge"), "digest")
+    # The document that stays may itself be repeated; its first row is kept.
+    first = (digests.join(known.select("digest", F.col("keep_id").alias("doc_id")), ["digest", "doc_id"])
+             .groupBy("digest").agg(F.min("row").alias("first_row")))
     # Stored, so that both sides of the last join are shuffled and Spark can split a text with very many copies.
-    known = stored(groups.drop("keep_id").join(index.rows().hint("merge"), "digest"), "known-digests")
+    known = stored(known.join(first, "digest", "left"), "known-digests")
     return digests.join(known, "digest").select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "doc_id", "keep_id", "group_size", F.coalesce(F.col("row") == F.col("first_row"), F.lit(False)).alias("kept"),
         F.col("digest").alias("text_sha256"))

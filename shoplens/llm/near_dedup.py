@@ -226,7 +226,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     ``docs`` needs doc_id and text; other columns are ignored.  Two texts are near copies if the
     weighted Jaccard similarity of their five-word shingles is ``least`` or more.  Returns one row
     per document: doc_id, group_id (the smallest doc_id of its group), group_size and kept.  A
-    missing text counts as empty; empty texts are copies of each other.
+    missing text counts as empty; empty texts are copies of each other.  Of repeated rows one is kept.
     """
     signed = stored(docs.select("doc_id", "text").mapInArrow(
         _sign, "doc_id bigint, whole bigint, size bigint, signature binary, bands array<bigint>"), "signatures")
@@ -256,8 +256,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     group = copies.join(groups.withColumnRenamed("id", "first"), "first", "left").select(
         "whole", "size", F.coalesce("component", "first").alias("group_id"))
-    members = stored(signed.select("doc_id", "whole", "size").join(stored(group, "groups"), ["whole", "size"]).select("doc_id", "group_id"),
-                     "members")
-    sizes = stored(members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "group-sizes")
+    members = stored(signed.select("doc_id", "whole", "size").join(stored(group, "groups"), ["whole", "size"]).select(
+        "doc_id", "group_id", F.monotonically_increasing_id().alias("row")), "members")
+    sizes = stored(members.groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("group_size"), F.min(F.when(F.col("doc_id") == F.col("group_id"), F.col("row"))).alias("first_row")), "group-sizes")
     return members.join(sizes, "group_id").select("doc_id", "group_id", "group_size",
-                                                  (F.col("doc_id") == F.col("group_id")).alias("kept"))
+                                                  F.coalesce(F.col("row") == F.col("first_row"), F.lit(False)).alias("kept"))
