@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoplens.llm import exact_dedup, id_files, licenses, mixing, near_dedup, packing, quality, text_scores, toxicity, vector_search
+from shoplens.llm import (exact_dedup, fill_middle, id_files, licenses, mixing, near_dedup, packing, quality, repeated_passages, text_scores,
+                          toxicity, vector_search)
 from shoplens.llm.encoding import tokenizer_file
 from shoplens.llm.storage import work_folder
 
@@ -80,3 +81,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to a language model that learned from four fifths of them."""
     docs, unseen = _table(spark, folder, "documents"), held_out(5, 1)
     return text_scores.score_texts(docs, ~unseen, tokenizer_file()).withColumn("held_out", unseen)
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, as checksums of the result and of the text rebuilt from it."""
+    moved = fill_middle.restore_texts(fill_middle.fill_in_middle(_table(spark, folder, "documents")))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2("restored", 256).alias("restored_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 35 words and more that stand elsewhere too."""
+    left = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
