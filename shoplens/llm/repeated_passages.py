@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -29,8 +30,9 @@ class Words:
     """The words of a slice and the hashes of any span of them, each in constant time."""
 
     def __init__(self, row: dict):
-        self.bounds, self.codes = np.frombuffer(row["bounds"], "i4").astype("i8"), np.frombuffer(row["codes"], "i4")
-        self.words = row["words"].split(b" ")
+        unpack = zstandard.ZstdDecompressor().decompress
+        self.bounds, self.codes = np.frombuffer(row["bounds"], "i4").astype("i8"), np.frombuffer(unpack(row["codes"]), "i4")
+        self.words = unpack(row["words"]).split(b" ")
         self._sums: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, which: int = 0) -> np.ndarray:
@@ -98,16 +100,20 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _sliced(docs: DataFrame) -> DataFrame:
-    """Documents in slices of some megabytes, as numbers of words and the distinct words."""
+    """Documents in slices of some megabytes, as numbers of words and the distinct words.
+
+    Both are packed, because slices travel whole when they meet what was found about them.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number, pack = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(3).compress
         for batch in batches:
             for part in text_slices(batch.column(1), SLICE_BYTES):
                 codes, bounds, words = split_words(batch.column(1)[part], lower=False)
                 ids = batch.column(0)[part]
+                data = bounds.astype("i4").tobytes(), pack(codes.astype("i4").tobytes()), pack(b" ".join(words))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                     *(pa.array([data], pa.binary()) for data in (bounds.astype("i4").tobytes(), codes.astype("i4").tobytes(), b" ".join(words)))],
+                     *(pa.array([x], pa.binary()) for x in data)],
                     ["slice", "doc_ids", "bounds", "codes", "words"])
                 number += 1
 
@@ -199,7 +205,8 @@ def remove_repeats(docs: DataFrame, least: int = 35) -> DataFrame:
     spans = stored(slices.select("slice", "bounds", "codes", "words").join(marks, "slice").mapInArrow(
         compact, "slice bigint, starts binary, ends binary, spans binary, hash1 array<bigint>, hash2 array<bigint>, n array<bigint>"),
         "repeated-spans")
-    hashes = spans.select("slice", F.posexplode(F.arrays_zip("hash1", "hash2", "n")).alias("code", "span")).select("slice", "code", "span.*")
+    hashes = spans.select("slice", F.posexplode(F.arrays_zip("hash1", "hash2", "n")).alias("code", "span"))
+    hashes = hashes.select("slice", "code", "span.*")
     again = hashes.groupBy("hash1", "hash2").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
     again = hashes.join(again, ["hash1", "hash2"]).groupBy("slice").agg(F.collect_list("code").alias("again"))
 
@@ -218,7 +225,8 @@ def remove_repeats(docs: DataFrame, least: int = 35) -> DataFrame:
             kept = [b" ".join(table[codes[a:b]].tolist()) for a, b in zip(left[:-1], left[1:])]
             sizes = np.diff(words.bounds)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row["doc_ids"], pa.int64()), pa.array(sizes), pa.array(sizes - np.diff(left)), pa.array(kept, pa.binary()).cast(pa.string())],
+                [pa.array(row["doc_ids"], pa.int64()), pa.array(sizes), pa.array(sizes - np.diff(left)),
+                 pa.array(kept, pa.binary()).cast(pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept"])
 
     found = spans.select("slice", "starts", "ends", "spans").join(again, "slice")
