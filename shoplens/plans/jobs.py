@@ -6,12 +6,13 @@ tables as ``<name>.parquet``, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplens.operators import (cluster_quality, distributions, drivers, marts, migration, propensity, reports,
-                                quality, segmentation, yearly)
+from shoplens.operators import (cluster_quality, distributions, drivers, integrity, marts, migration, propensity,
+                                quality, reports, segmentation, yearly)
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import cut_lineage
 
@@ -206,23 +207,42 @@ def lloyd_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace the stored table ``name`` below the warehouse folder and return its rows."""
+    """Publish ``df`` as the new version of the stored table ``name`` and return its rows.
+
+    Readers see the version before until the new one is complete, and several writers never
+    touch each other's files.
+    """
     from shoplens.plans.pipelines import warehouse_root
-    from shoplens.sources.sinks import write_table
-    path = f"{warehouse_root(df.sparkSession, 'shoplens_tables')}/{name}"
-    write_table(df, path, "replace")
-    return df.sparkSession.read.parquet(path)
+    from shoplens.sources import sinks
+    version, _ = sinks.write_tables({name: df}, f"{warehouse_root(df.sparkSession, 'shoplens_tables')}/{name}")
+    return df.sparkSession.read.parquet(f"{version}/{name}")
+
+
+def _score_table(wh: Warehouse) -> str:
+    """The score table's name: each folder of raw tables has scores of its own."""
+    return f"customer_segment-{hashlib.sha256(wh.raw.folder.rstrip('/').encode()).hexdigest()[:16]}"
 
 
 def score_customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on the current mart and replace the score table with the new scores."""
-    return _replace_table(segmentation.score_customers(_wh(spark, folder).mart_customer), "customer_segment")
+    wh = _wh(spark, folder)
+    return _replace_table(segmentation.score_customers(wh.mart_customer), _score_table(wh))
+
+
+def published_segments(wh: Warehouse) -> DataFrame:
+    """The current score table; customers are scored first only if they never were."""
+    from shoplens.plans.pipelines import warehouse_root
+    from shoplens.sources import sinks
+    name = _score_table(wh)
+    version = sinks.current_version(wh.spark, f"{warehouse_root(wh.spark, 'shoplens_tables')}/{name}")
+    if version is None:
+        return _replace_table(segmentation.score_customers(wh.mart_customer), name)
+    return wh.spark.read.parquet(f"{version}/{name}")
 
 
 def _segmented_mart(wh: Warehouse) -> DataFrame:
-    """The customer mart with the segments of a score table that is brought up to date first."""
-    scores = _replace_table(segmentation.score_customers(wh.mart_customer), "customer_segment")
-    return marts.mart_customer(wh.customers, wh.locations, wh.orders, wh.fulfilled_orders, scores)
+    """The customer mart with the segments of the score table."""
+    return marts.mart_customer(wh.customers, wh.locations, wh.orders, wh.fulfilled_orders, published_segments(wh))
 
 
 def customer_mart_with_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,12 +272,14 @@ def segment_movement(spark: SparkSession, folder: str) -> DataFrame:
     return yearly.segment_movement(_assigned(_wh(spark, folder))[1])
 
 
-def mart_customer_yearly(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+def _yearly_mart(wh: Warehouse) -> DataFrame:
     snapshots, assigned = _assigned(wh)
     behavior = yearly.annual_behavior(yearly.purchase_gaps(wh.fulfilled_orders))
-    panel = yearly.mart_customer_yearly(snapshots, yearly.segment_movement(assigned), behavior)
-    return _replace_table(panel, "mart_customer_yearly")
+    return yearly.mart_customer_yearly(snapshots, yearly.segment_movement(assigned), behavior)
+
+
+def mart_customer_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    return _replace_table(_yearly_mart(_wh(spark, folder)), "mart_customer_yearly")
 
 
 # distributions of the RFM features
@@ -355,7 +377,7 @@ def cluster_stability(spark: SparkSession, folder: str, ks=(2, 3), seeds=tuple(r
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     scaled = _scaled(wh)
-    return cluster_quality.pca_projection(scaled, segmentation.score_customers(wh.mart_customer))
+    return cluster_quality.pca_projection(scaled, published_segments(wh))
 
 
 # yearly migration and upgrade drivers
@@ -682,9 +704,28 @@ def validate_required(spark: SparkSession, folder: str) -> DataFrame:
                                      ["order_id", "order_date"], ["order_id"])
 
 
+def star_schema_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and repeated parents of every key relation of the star schema."""
+    wh = _wh(spark, folder)
+    return integrity.check_relations({name: getattr(wh, name) for name in integrity.tables_of(integrity.STAR_RELATIONS)},
+                                     integrity.STAR_RELATIONS)
+
+
+def _modelled(wh: Warehouse) -> dict[str, DataFrame]:
+    """Every table above staging that has value rules."""
+    own = {"score_customer_segments": published_segments, "mart_customer": _segmented_mart, "mart_customer_yearly": _yearly_mart}
+    return {name: own[name](wh) if name in own else getattr(wh, name) for name in integrity.VALUE_RULES}
+
+
+def warehouse_value_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows break each value rule of the tables above staging."""
+    return integrity.check_values(_modelled(_wh(spark, folder)), integrity.VALUE_RULES)
+
+
 def warehouse_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    from shoplens.plans.audit import quality_audit
-    return quality_audit(_wh(spark, folder))
+    from shoplens.plans.audit import SHARED_LAYERS, quality_audit
+    wh = _wh(spark, folder).materialize(list(SHARED_LAYERS))
+    return quality_audit(wh, _modelled(wh))
 
 
 # pipelines and studies

@@ -167,9 +167,9 @@ class Warehouse:
     def materialize(self, names: list[str]) -> "Warehouse":
         """Store the named layers (in dependency order) and continue from the stored
         rows, so jobs that run many checks over them plan against short plans."""
-        from shoplens.session import cut_lineage
+        from shoplens.session import store
         for name in names:
-            self.__dict__[name] = cut_lineage(getattr(self, name))
+            self.__dict__[name] = store(getattr(self, name), name)
         return self
 
     def release(self) -> None:
