@@ -12,9 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.operators import (cluster_quality, distributions, drivers, integrity, marts, migration, propensity,
-                                quality, reports, segmentation, yearly)
+                                quality, reports, segmentation, trends, yearly)
 from shoplens.plans.warehouse import Warehouse
-from shoplens.session import cut_lineage
+from shoplens.session import cut_lineage, store
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -153,6 +153,34 @@ def traffic_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return reports.traffic_conversion(wh.fact_web_traffic, wh.dim_traffic_source, wh.fact_order)
 
 
+def performance_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return trends.performance_baseline(wh.fact_sales, wh.fact_order, wh.dim_product, wh.locations)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    # Stored first: the report needs the months of every customer several times.
+    return trends.cohort_retention(store(_wh(spark, folder).fulfilled_orders, "fulfilled-orders"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    lines = _wh(spark, folder).order_lines.where("is_fulfilled_order").select("order_id", "product_id")
+    return trends.products_bought_together(store(lines, "baskets"))
+
+
+def mart_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the product mart and replace the stored one."""
+    wh = _wh(spark, folder)
+    return _replace_table(trends.mart_product(wh.dim_product, wh.order_lines.where("is_fulfilled_order"), wh.fact_return, wh.reviews,
+                                              wh.fact_inventory_snapshot), "mart_product")
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    sales = _wh(spark, folder).fact_sales
+    daily = sales.groupBy("date_key").agg(F.sum("net_sales").alias("net_sales"), F.sum("cogs_amount").alias("cogs_amount"))
+    return trends.sales_forecast(store(daily, "daily-sales"))
+
+
 # customer mart
 def mart_customer(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).mart_customer

@@ -85,15 +85,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet into a new folder and return the written rows.
+def shared_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder that all executors see.
 
-    Unlike a checkpoint, later readers load only the columns they use.  The folder lies below the
-    shared checkpoint folder, or below the warehouse folder where the session names none.
+    It lies below the shared checkpoint folder, or below the warehouse folder where the session
+    names none.
     """
-    spark = df.sparkSession
     root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
             or spark.conf.get("spark.sql.warehouse.dir"))
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet into a new shared folder and return the written rows.
+
+    Unlike a checkpoint, later readers load only the columns they use.
+    """
+    path = shared_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
