@@ -127,3 +127,8 @@ def encoder_for(content: str) -> WordEncoder:
         _encoders.clear()
         _encoders[key] = WordEncoder(content)
     return _encoders[key]
+
+
+def forget_words() -> None:
+    """Free the encoder that this Python worker has kept, once later tasks no longer encode."""
+    _encoders.clear()

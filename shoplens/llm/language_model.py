@@ -15,7 +15,8 @@ import numpy as np
 HEADWAY = 8  # subwords scored per window; as many before them are context only
 CONTEXT = 2 * HEADWAY
 NEAR = 4  # distances with a table of their own; places further back share the last one
-FINE, COARSE = 1536, 128  # classes of subwords: for the latest subword, for pairs and places further back
+# Classes of subwords: of the latest subword, of each one of the latest pair, of places further back.
+FINE, PAIR, FAR = 1536, 192, 1024
 
 
 def classes_of(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,24 +37,21 @@ def classes_of(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Vocabulary:
-    """Fine and coarse classes of all subword ids.  The last id is the end of a text."""
+    """The classes of all subword ids for each counted table.  The last id is the end of a text."""
     fine: np.ndarray
     fine_share: np.ndarray
-    coarse: np.ndarray
-    coarse_share: np.ndarray
+    pair: np.ndarray
+    pair_share: np.ndarray
+    far: np.ndarray
+    far_share: np.ndarray
 
-    @property
-    def fine_used(self) -> np.ndarray:
-        """Which classes hold any id."""
-        return np.bincount(self.fine, minlength=FINE) > 0
-
-    @property
-    def coarse_used(self) -> np.ndarray:
-        return np.bincount(self.coarse, minlength=COARSE) > 0
+    def used(self) -> tuple[np.ndarray, ...]:
+        """Which classes hold any id: of the pair, the latest subword, places further back."""
+        return tuple(np.bincount(classes, minlength=size) > 0 for classes, size in ((self.pair, PAIR), (self.fine, FINE), (self.far, FAR)))
 
     @classmethod
     def of(cls, counts: np.ndarray) -> Vocabulary:
-        return cls(*classes_of(counts, FINE), *classes_of(counts, COARSE))
+        return cls(*classes_of(counts, FINE), *classes_of(counts, PAIR), *classes_of(counts, FAR))
 
 
 def windows_of(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,29 +76,30 @@ _BACK = np.arange(HEADWAY)[:, None] + HEADWAY - np.arange(CONTEXT)[None]
 _FARTHER = np.clip(_BACK, 1, NEAR) - 1
 _LATEST = (slice(None), np.arange(HEADWAY), np.arange(HEADWAY) + HEADWAY)
 # The counted tables, one after another: classes that follow a pair, the latest subword, one further back.
-TABLES = ((COARSE ** 2, COARSE), (FINE, FINE), (NEAR * COARSE, COARSE))
+TABLES = ((PAIR ** 2, PAIR), (FINE, FINE), (NEAR * FAR, FAR))
 STARTS = np.cumsum([0, *(rows * width for rows, width in TABLES)])
 CELLS = int(STARTS[-1])
+AT_ONCE = 5_000  # windows counted at a time
 
 
 def _cells(windows: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The cell behind every value, in each table: of the latest pair, the latest subword, each context place."""
-    fine, coarse = words.fine[windows[:, HEADWAY:]], words.coarse[windows]
-    pair = (coarse[:, HEADWAY - 1:CONTEXT - 1] * COARSE + coarse[:, HEADWAY:CONTEXT]) * COARSE + coarse[:, HEADWAY + 1:]
-    farther = (_FARTHER[None] * COARSE + coarse[:, None, :CONTEXT]) * COARSE + coarse[:, HEADWAY + 1:, None]
+    fine, pairs, far = words.fine[windows[:, HEADWAY:]], words.pair[windows[:, HEADWAY - 1:]], words.far[windows]
+    pair = (pairs[:, :-2] * PAIR + pairs[:, 1:-1]) * PAIR + pairs[:, 2:]
+    farther = (_FARTHER[None] * FAR + far[:, None, :CONTEXT]) * FAR + far[:, HEADWAY + 1:, None]
     return pair, fine[:, :-1] * FINE + fine[:, 1:], farther
 
 
 def count_cells(ids: np.ndarray, bounds: np.ndarray, end: int, words: Vocabulary) -> np.ndarray:
     """How often each cell occurs in the given texts."""
-    total = np.zeros(CELLS, "i4")
+    total = np.zeros(CELLS, "i8")
     windows, missing, at = windows_of(ids, bounds, end)
-    for first in range(0, len(windows), 50_000):
-        part = slice(first, first + 50_000)
+    for first in range(0, len(windows), AT_ONCE):
+        part = slice(first, first + AT_ONCE)
         real = at[part] >= 0
         usable = real[:, :, None] & ~missing[part][:, None, :] & (_BACK > 0)[None]
         for cells, chosen, a, b in zip(_cells(windows[part], words), (real, real, usable), STARTS[:-1], STARTS[1:]):
-            total[a:b] += np.bincount(cells[chosen], minlength=b - a)
+            np.add.at(total[a:b], cells[chosen], 1)
     return total
 
 
@@ -110,17 +109,19 @@ class AttentionModel:
     def __init__(self, words: Vocabulary, cells: np.ndarray, width: int = 8, seed: int = 7):
         noise = np.random.default_rng(seed)
         self.words = words
-        self.counts = [cells[a:b].reshape(shape) for a, b, shape in zip(STARTS[:-1], STARTS[1:], TABLES)]
-        fine = self.counts[1].sum(axis=0)
-        coarse = self.counts[0].sum(axis=0)
-        self.rest = [(n + 0.1 * used) / (n + 0.1 * used).sum()
-                     for n, used in ((coarse, words.coarse_used), (fine, words.fine_used), (coarse, words.coarse_used))]
+        self.counts = [cells[a:b].reshape(shape).astype("f4") for a, b, shape in zip(STARTS[:-1], STARTS[1:], TABLES)]
+        self.totals = [n.sum(axis=1, dtype="f8").astype("f4") for n in self.counts]
+        self.chances: list[np.ndarray] = []
+        self.rest = [(n + 0.1 * used) / (n + 0.1 * used).sum() for n, used in zip((n.sum(axis=0, dtype="f8") for n in self.counts), words.used())]
         self.queries, self.keys = (noise.normal(0, 0.3, (FINE, width)).astype("f4") for _ in range(2))
         self.distance = np.where(np.arange(CONTEXT) == 0, 1.0, -1.0).astype("f4")
         self.pair = np.full(FINE, 2.0, "f4")
-        # Chances are laid out once; single counts matter less the rarer their context.
-        self.chances = [((n + SMOOTHING * rest) / (n.sum(axis=1, keepdims=True) + SMOOTHING)).astype("f4").ravel()
-                        for n, rest in zip(self.counts, self.rest)]
+
+    def settle(self) -> None:
+        """Turn the counts into chances once the attention has learned; single counts matter less the rarer their context."""
+        self.chances = [((n + SMOOTHING * rest) / (total[:, None] + SMOOTHING)).astype("f4").ravel()
+                        for n, total, rest in zip(self.counts, self.totals, self.rest)]
+        del self.counts, self.totals
 
     def _weights(self, windows: np.ndarray, missing: np.ndarray) -> tuple[np.ndarray, ...]:
         fine = self.words.fine[windows]
@@ -142,47 +143,58 @@ class AttentionModel:
         new = windows[:, HEADWAY + 1:]
         own = weight[:, :, 1:][_LATEST]
         farther[_LATEST] = 0
-        coarse = np.einsum("wij,wij->wi", weight[:, :, 1:], farther) + weight[:, :, 0] * pair
-        return np.log10(coarse * self.words.coarse_share[new] + own * latest * self.words.fine_share[new])
+        far = np.einsum("wij,wij->wi", weight[:, :, 1:], farther)
+        return np.log10(far * self.words.far_share[new] + weight[:, :, 0] * pair * self.words.pair_share[new]
+                        + own * latest * self.words.fine_share[new])
 
-    def fit(self, windows: np.ndarray, missing: np.ndarray, real: np.ndarray, passes: int = 3, batch: int = 256,
-            rate: float = 0.03, seed: int = 7) -> None:
-        """Learn queries, keys and biases by Adam steps on windows of the counted texts.
+    def gradient(self, windows: np.ndarray, missing: np.ndarray, real: np.ndarray) -> np.ndarray:
+        """The change of the mean log-chance with queries, keys and biases, summed over the windows, and how many ids there were.
 
         Each predicted subword is first taken out of the counts, so that they do not know it.
         """
-        names = ("queries", "keys", "distance", "pair")
-        mean = {n: np.zeros_like(getattr(self, n)) for n in names}
-        square = {n: np.zeros_like(getattr(self, n)) for n in names}
-        noise, step = np.random.default_rng(seed), 0
-        totals = [n.sum(axis=1) for n in self.counts]
-        for _ in range(passes):
-            for rows in np.array_split(noise.permutation(len(windows)), max(1, len(windows) // batch)):
-                step += 1
-                w = windows[rows]
-                weight, q, k, fine = self._weights(w, missing[rows])
-                new = w[:, HEADWAY + 1:]
-                pair, latest, farther = [
-                    (np.maximum(n.ravel()[cells] - 1, 0) + SMOOTHING * rest[cells % len(rest)])
-                    / (np.maximum(total[cells // len(rest)] - 1, 0) + SMOOTHING)
-                    for n, total, rest, cells in zip(self.counts, totals, self.rest, _cells(w, self.words))]
-                farther *= self.words.coarse_share[new][:, :, None]
-                farther[_LATEST] = latest * self.words.fine_share[new]
-                value = np.concatenate([(pair * self.words.coarse_share[new])[:, :, None], farther], axis=2)
-                gain = value / (weight * value).sum(axis=2, keepdims=True) - 1
-                error = -weight * gain * (real[rows] / max(1, real[rows].sum()))[:, :, None]
-                near = error[:, :, 1:]
-                gradients = {
-                    "queries": _rows(fine[:, HEADWAY:CONTEXT].ravel(), near @ k, FINE),
-                    "keys": _rows(fine[:, :CONTEXT].ravel(), near.transpose(0, 2, 1) @ q, FINE),
-                    "distance": np.bincount(np.maximum(_BACK, 0).ravel(), near.sum(axis=0).ravel(), CONTEXT),
-                    "pair": np.bincount(fine[:, HEADWAY:CONTEXT].ravel(), error[:, :, 0].ravel(), FINE),
-                }
-                for name, gradient in gradients.items():
-                    mean[name] = 0.9 * mean[name] + 0.1 * gradient
-                    square[name] = 0.99 * square[name] + 0.01 * gradient ** 2
-                    change = rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(square[name] / (1 - 0.99 ** step)) + 1e-7)
-                    setattr(self, name, (getattr(self, name) - change).astype("f4"))
+        weight, q, k, fine = self._weights(windows, missing)
+        new = windows[:, HEADWAY + 1:]
+        pair, latest, farther = [
+            (np.maximum(n.ravel()[cells] - 1, 0) + SMOOTHING * rest[cells % len(rest)])
+            / (np.maximum(total[cells // len(rest)] - 1, 0) + SMOOTHING)
+            for n, total, rest, cells in zip(self.counts, self.totals, self.rest, _cells(windows, self.words))]
+        farther *= self.words.far_share[new][:, :, None]
+        farther[_LATEST] = latest * self.words.fine_share[new]
+        value = np.concatenate([(pair * self.words.pair_share[new])[:, :, None], farther], axis=2)
+        gain = value / (weight * value).sum(axis=2, keepdims=True) - 1
+        error = -weight * gain * real[:, :, None]
+        near = error[:, :, 1:]
+        return np.concatenate([
+            _rows(fine[:, HEADWAY:CONTEXT].ravel(), near @ k, FINE).ravel(),
+            _rows(fine[:, :CONTEXT].ravel(), near.transpose(0, 2, 1) @ q, FINE).ravel(),
+            np.bincount(np.maximum(_BACK, 0).ravel(), near.sum(axis=0).ravel(), CONTEXT),
+            np.bincount(fine[:, HEADWAY:CONTEXT].ravel(), error[:, :, 0].ravel(), FINE), [real.sum()]])
+
+    @property
+    def learned(self) -> np.ndarray:
+        """Queries, keys and biases in one array."""
+        return np.concatenate([x.ravel() for x in (self.queries, self.keys, self.distance, self.pair)])
+
+    @learned.setter
+    def learned(self, values: np.ndarray) -> None:
+        at = 0
+        for name in ("queries", "keys", "distance", "pair"):
+            old = getattr(self, name)
+            setattr(self, name, values[at:at + old.size].reshape(old.shape).astype("f4"))
+            at += old.size
+
+
+class Adam:
+    """Gradient steps whose size adapts to each value."""
+
+    def __init__(self, size: int, rate: float = 0.05):
+        self.mean, self.square, self.step, self.rate = np.zeros(size), np.zeros(size), 0, rate
+
+    def change(self, gradient: np.ndarray) -> np.ndarray:
+        self.step += 1
+        self.mean = 0.9 * self.mean + 0.1 * gradient
+        self.square = 0.99 * self.square + 0.01 * gradient ** 2
+        return self.rate * (self.mean / (1 - 0.9 ** self.step)) / (np.sqrt(self.square / (1 - 0.99 ** self.step)) + 1e-7)
 
 
 SMOOTHING = 10.0  # weight of the overall distribution within each counted one
