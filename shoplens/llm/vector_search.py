@@ -116,19 +116,22 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.97, branches: int = 8, levels: int = 2,
+def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.97, branches: int = 8, leaf_size: int = 200,
             sample: int = 20_000, probes: int = 200) -> DataFrame:
     """The ``k`` nearest other vectors of every row that meets the SQL condition ``is_query``.
 
     ``vectors`` needs vec_id and embedding; other columns are ignored.  Vectors that are missing,
     zero, or hold a missing or non-finite component take no part, nor do those of another size
-    than most.  The tree is fitted on at most ``sample`` vectors and the number of visited leaves
-    on at most ``probes`` queries, both chosen by a hash of vec_id; every vector is searched.
+    than most or without a vec_id.  Repeated rows are neighbours of their own, but not of each other.
+    The tree grows with the table, to about ``leaf_size`` vectors a leaf as far as the sample can tell
+    them apart.  It is fitted on at most ``sample`` vectors and the number of visited leaves on at most
+    ``probes`` queries, both chosen by a hash of vec_id; every vector is searched.  A query visits more
+    leaves as long as they hold too few vectors, so it gets ``k`` rows wherever there are so many.
     Returns query_id, rank (from 1), vec_id and score, the inner product in double precision.
     """
     schema = "vec_id bigint, embedding array<double>"
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding")).where(
-        "size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+        "vec_id is not null and size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
         " and exists(embedding, x -> x != 0)")
     sizes = usable.groupBy(F.size("embedding").alias("size")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -138,6 +141,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.97
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     usable = usable.where(F.size("embedding") == common["size"])
 
+    levels = max(1, int(np.ceil(np.log(common["n"] / leaf_size + 1) / np.log(branches))))
     chosen = usable.orderBy(F.xxhash64("vec_id"), "vec_id")
     tree = fit_tree(_matrix(chosen.limit(sample).toArrow().column("embedding").combine_chunks()),
                     float(np.sqrt(common["square"])), branches, levels)
@@ -171,9 +175,21 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.97
     needed = np.sort([place[q][leaf] + 1 for q, leaf in zip(truth["query_id"], truth["leaf"])])
     visited = int(needed[int(np.ceil(recall * len(needed))) - 1]) if len(needed) else 1
 
+    held = {row["leaf"]: row["n"] for row in members.groupBy("leaf").agg(F.count_distinct("vec_id").alias("n")).collect()}
+
+    def enough(query: np.ndarray) -> list[int]:
+        """The calibrated number of leaves, and more until they hold ``k`` vectors besides the query."""
+        leaves, vectors = [], 0
+        for leaf in tree.visits(query):
+            if len(leaves) >= visited and vectors > k:
+                break
+            leaves.append(leaf)
+            vectors += held.get(leaf, 0)
+        return leaves
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = [[leaf for leaf, _ in zip(tree.visits(v), range(visited))] for v in _matrix(batch.column(1))] if len(batch) else []
+            leaves = [enough(v) for v in _matrix(batch.column(1))] if len(batch) else []
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(leaves, pa.list_(pa.int64()))],
                                              ["vec_id", "embedding", "leaves"])
 

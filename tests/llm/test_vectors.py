@@ -39,3 +39,13 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in vector_search.nearest(few, "vec_id = 0").collect()] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]
     assert vector_search.nearest(few.limit(0), "true").count() == 0
     assert vector_search.nearest(few, "vec_id = 77").count() == 0
+
+
+def test_every_query_gets_all_its_rows_from_skewed_vectors(spark):
+    """Many copies of a few vectors and a few single ones far away; one row has no id."""
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(6, 8))
+    vectors = {i: centres[i % 6].tolist() for i in range(4000)} | {i: (30 * rng.normal(size=8)).tolist() for i in range(4000, 4060)}
+    rows = spark.createDataFrame([*((i, v, 1, "") for i, v in vectors.items()), (None, centres[0].tolist(), 1, "")], SCHEMA)
+    found = vector_search.nearest(rows, "vec_id % 20 = 0", k=20).groupBy("query_id").count().collect()
+    assert {row.query_id: row["count"] for row in found} == {i: 20 for i in vectors if i % 20 == 0}
