@@ -74,6 +74,7 @@ def windows_of(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarra
 # For each predicting place and each context place of a window: how far back it lies.
 _BACK = np.arange(HEADWAY)[:, None] + HEADWAY - np.arange(CONTEXT)[None]
 _FARTHER = np.clip(_BACK, 1, NEAR) - 1
+_FARTHEST = _BACK > 0
 _LATEST = (slice(None), np.arange(HEADWAY), np.arange(HEADWAY) + HEADWAY)
 # The counted tables, one after another: classes that follow a pair, the latest subword, one further back.
 TABLES = ((PAIR ** 2, PAIR), (FINE, FINE), (NEAR * FAR, FAR))
@@ -98,8 +99,11 @@ def count_cells(ids: np.ndarray, bounds: np.ndarray, end: int, words: Vocabulary
         part = slice(first, first + AT_ONCE)
         real = at[part] >= 0
         usable = real[:, :, None] & ~missing[part][:, None, :] & (_BACK > 0)[None]
-        for cells, chosen, a, b in zip(_cells(windows[part], words), (real, real, usable), STARTS[:-1], STARTS[1:]):
-            np.add.at(total[a:b], cells[chosen], 1)
+        whole = real.all(axis=1) & ~missing[part].any(axis=1)  # no need to choose among their cells
+        for rows, every in ((whole, True), (~whole, False)):
+            for cells, chosen, a, b in zip(_cells(windows[part][rows], words), (real, real, usable), STARTS[:-1], STARTS[1:]):
+                cells = (cells[:, _FARTHEST] if cells.ndim == 3 else cells) if every else cells[chosen[rows]]
+                np.add.at(total[a:b], cells.ravel().astype("i8"), 1)  # much faster than with short integers
     return total
 
 
@@ -128,11 +132,10 @@ class AttentionModel:
         q, k = self.queries[fine[:, HEADWAY:CONTEXT]], self.keys[fine[:, :CONTEXT]]
         odds = np.empty((len(windows), HEADWAY, CONTEXT + 1), "f4")
         odds[:, :, 0] = self.pair[fine[:, HEADWAY:CONTEXT]]
-        np.matmul(q, k.transpose(0, 2, 1), out=odds[:, :, 1:])
-        odds[:, :, 1:] += self.distance[np.maximum(_BACK, 0)]
-        odds[:, :, 1:][:, _BACK < 0] = -60
-        odds[:, :, 1:] -= np.float32(60) * missing[:, None, :]
-        np.exp(np.clip(odds, -60, 60, out=odds), out=odds)
+        np.add(np.matmul(q, k.transpose(0, 2, 1)), np.where(_BACK < 0, np.float32(-60), self.distance[np.maximum(_BACK, 0)]), out=odds[:, :, 1:])
+        begins = np.flatnonzero(missing.any(axis=1))
+        odds[begins, :, 1:] -= np.float32(60) * missing[begins][:, None, :]
+        np.exp(np.minimum(odds, 60, out=odds), out=odds)
         odds /= odds.sum(axis=2, keepdims=True)
         return odds, q, k, fine
 

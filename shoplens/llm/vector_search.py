@@ -116,17 +116,17 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.97, branches: int = 8, leaf_size: int = 200,
+def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.97, branches: int = 8, levels: int = 2,
             sample: int = 20_000, probes: int = 200) -> DataFrame:
     """The ``k`` nearest other vectors of every row that meets the SQL condition ``is_query``.
 
     ``vectors`` needs vec_id and embedding; other columns are ignored.  Vectors that are missing,
     zero, or hold a missing or non-finite component take no part, nor do those of another size
     than most or without a vec_id.  Repeated rows are neighbours of their own, but not of each other.
-    The tree grows with the table, to about ``leaf_size`` vectors a leaf as far as the sample can tell
-    them apart.  It is fitted on at most ``sample`` vectors and the number of visited leaves on at most
+    The tree is fitted on at most ``sample`` vectors and the number of visited leaves on at most
     ``probes`` queries, both chosen by a hash of vec_id; every vector is searched.  A query visits more
     leaves as long as they hold too few vectors, so it gets ``k`` rows wherever there are so many.
+    More ``levels`` make smaller leaves, which pays where the vectors form many clusters.
     Returns query_id, rank (from 1), vec_id and score, the inner product in double precision.
     """
     schema = "vec_id bigint, embedding array<double>"
@@ -141,7 +141,6 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = 0.97
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     usable = usable.where(F.size("embedding") == common["size"])
 
-    levels = max(1, int(np.ceil(np.log(common["n"] / leaf_size + 1) / np.log(branches))))
     chosen = usable.orderBy(F.xxhash64("vec_id"), "vec_id")
     tree = fit_tree(_matrix(chosen.limit(sample).toArrow().column("embedding").combine_chunks()),
                     float(np.sqrt(common["square"])), branches, levels)
