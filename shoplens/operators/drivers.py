@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from shoplens.functions.stats import (chi_square_upper_p, corrected_skewness, exact_quantiles, moments,
                                       student_t_two_sided_p)
 from shoplens.functions.windows import running_totals
+from shoplens.operators.distributions import box_summary, histogram
 from shoplens.operators.yearly import HIGH, MID
 
 GROUP_A = "Group A: Mid-Stay Potential"
@@ -260,12 +261,17 @@ def compare_features(desc: DataFrame, welch: DataFrame, mw: DataFrame, top: int
         "*", (F.col("rank") <= top).alias("is_top"))
 
 
-def purchase_cadence(cp: DataFrame, gaps: DataFrame) -> DataFrame:
+def panel_gaps(cp: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The days between purchases in each customer-year of the comparison panel: (customer_id, year, group, gap)."""
     keys = cp.select("customer_id", "year", "group").distinct()
     g = (gaps.where(F.col("days_between_purchases").isNotNull())
          .select("customer_id", F.year("order_date").alias("year"),
                  F.col("days_between_purchases").cast("double").alias("gap")))
-    taken = keys.join(g, ["customer_id", "year"])
+    return keys.join(g, ["customer_id", "year"])
+
+
+def purchase_cadence(cp: DataFrame, gaps: DataFrame) -> DataFrame:
+    taken = panel_gaps(cp, gaps)
     stats = taken.groupBy("group").agg(F.count(F.lit(1)).alias("gap_count"), F.avg("gap").alias("mean"),
                                        F.stddev_samp("gap").alias("std"), F.min("gap").alias("min"),
                                        F.max("gap").alias("max"))
@@ -275,6 +281,20 @@ def purchase_cadence(cp: DataFrame, gaps: DataFrame) -> DataFrame:
         "group", F.col("gap_count").cast("bigint"), "mean", "median", "std", "min", "max", "pooled_p99")
 
 
+def purchase_gap_histogram(taken: DataFrame, bins: int = 30) -> DataFrame:
+    """Gaps per comparison group in equal bins, those above the pooled 99th percentile in one more bin."""
+    p99 = exact_quantiles(taken.select(F.lit(1).alias("all"), "gap"), ["all"], "gap", {"cap": 0.99}).select("cap")
+    return histogram(taken, ["gap"], bins, by=["group"], cap=p99).drop("variable")
+
+
+def feature_box_summary(fp: DataFrame) -> DataFrame:
+    """Box-plot numbers of every feature in both groups; a feature without values in a group keeps its row."""
+    summary = box_summary(fp, list(FEATURES), by=["group"]).withColumnRenamed("variable", "feature")
+    every = fp.select("group").distinct().select("group", F.explode(F.array(*map(F.lit, FEATURES))).alias("feature"))
+    return every.join(summary, ["feature", "group"], "left").fillna(0, ["outlier_count"]).select(
+        "feature", "group", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outlier_count")
+
+
 def panel_lines(cp: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Fulfilled lines of panel customers dated in their panel year, with category."""
     cats = products.select("product_id", "category").distinct()

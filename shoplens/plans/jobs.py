@@ -559,6 +559,15 @@ def purchase_cadence(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.purchase_cadence(m.comparison, m.gaps)
 
 
+def purchase_gap_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    m = _Migration(spark, folder)
+    return drivers.purchase_gap_histogram(store(drivers.panel_gaps(m.comparison, m.gaps), "panel-gaps"))
+
+
+def feature_box_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return drivers.feature_box_summary(_Migration(spark, folder).features)
+
+
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     return drivers.top_categories(_Migration(spark, folder).panel_lines)
 

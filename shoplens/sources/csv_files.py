@@ -9,9 +9,11 @@ and doubled quotes); the driver only loops over file names.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from shoplens.session import store
 from shoplens.sources.tables import RAW_SCHEMAS
 
 # Field texts that count as missing when profiling, besides the empty field.
@@ -184,3 +186,49 @@ def load_raw(spark: SparkSession, csv_folder: str, target_root: str) -> DataFram
         tables[stem] = typed_table(raw, stem) if stem in RAW_SCHEMAS else raw
     _, counts = write_tables(tables, target_root)
     return counts
+
+
+# SQL conditions on a text ``value``: a column gets the first type that fits all its values, else string.
+COLUMN_TYPES = {
+    "bigint": "value rlike '^[+-]?[0-9]+$' and try_cast(value as bigint) is not null",
+    "double": "value rlike '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'",
+    "boolean": "lower(value) in ('true', 'false')",
+    "date": "value rlike '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' and try_cast(value as date) is not null",
+}
+
+
+def infer_columns(texts: dict[str, DataFrame]) -> DataFrame:
+    """The type of every column of the given text tables, from all values in one aggregation.
+
+    What a task finds about a column is a handful of flags and sums, which are merged across tasks, so
+    neither the order of the rows nor how files are cut matters.  Returns table_name, column_name,
+    position (from 1), data_type, value_count (fields that aren't missing) and value_sum (of numbers).
+    """
+    names = [(table, column, i) for table, df in texts.items() for i, column in enumerate(df.columns, start=1)]
+    spark = next(iter(texts.values())).sparkSession
+    values = reduce(DataFrame.unionAll, [
+        df.select(F.inline(F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(i).alias("position"),
+                                              F.when(~_missing(f"`{column}`"), F.col(f"`{column}`")).alias("value"))
+                                     for i, column in enumerate(df.columns, start=1)]))) for table, df in texts.items()])
+    found = values.where("value is not null").groupBy("table_name", "position").agg(
+        F.count(F.lit(1)).alias("value_count"), F.sum(F.expr("try_cast(value as double)")).alias("total"),
+        *[F.min(F.expr(f"coalesce({fits}, false)")).alias(name) for name, fits in COLUMN_TYPES.items()])
+    data_type = F.coalesce(*[F.when(F.col(name), F.lit(name)) for name in COLUMN_TYPES], F.lit("string"))
+    columns = spark.createDataFrame(names, "table_name string, column_name string, position int")
+    return columns.join(found, ["table_name", "position"], "left").select(
+        "table_name", "column_name", "position", data_type.alias("data_type"), F.coalesce("value_count", F.lit(0)).alias("value_count"),
+        F.when(data_type.isin("bigint", "double"), F.col("total")).alias("value_sum"))
+
+
+def read_csv_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Every CSV file directly in ``folder`` as a typed table under its name, and the report of all columns.
+
+    Missing fields are NULL.  A missing folder or one without CSV files is an error.  The report is one
+    row per column of all files; it is computed once and decides the types.
+    """
+    texts = {name.removesuffix(".csv"): read_csv_strings(spark, path) for name, path, _ in list_csv_files(spark, folder)}
+    report = store(infer_columns(texts), "csv-columns")
+    types = {(row["table_name"], row["position"]): row["data_type"] for row in report.collect()}
+    tables = {name: df.select(*[F.when(~_missing(f"`{column}`"), F.col(f"`{column}`")).cast(types[name, i]).alias(column)
+                                for i, column in enumerate(df.columns, start=1)]) for name, df in texts.items()}
+    return tables, report
