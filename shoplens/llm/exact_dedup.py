@@ -50,7 +50,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     document: doc_id, keep_id (the document that stays), group_size (documents of ``docs``
     with this text), kept and text_sha256.  A missing text counts as empty; of equal texts
     in ``docs`` the smallest doc_id stays, unless the index knows the text from before.  Of
-    repeated rows one is kept.
+    repeated rows one is kept.  Where no row of a text has a doc_id, one of them stays without a keep_id.
     An empty table gives no rows and leaves the index as it is.
     """
     digests = stored(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text_digest(F.col("text")).alias("digest")), "digests")
@@ -58,7 +58,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     index.add(groups)
     known = groups.drop("keep_id").join(index.rows().hint("merge"), "digest")
     # The document that stays may itself be repeated; its first row is kept.
-    first = (digests.join(known.select("digest", F.col("keep_id").alias("doc_id")), ["digest", "doc_id"])
+    stays = known.select(F.col("digest").alias("known"), "keep_id")
+    first = (digests.join(stays, (F.col("digest") == F.col("known")) & F.col("doc_id").eqNullSafe(F.col("keep_id")))
              .groupBy("digest").agg(F.min("row").alias("first_row")))
     # Stored, so that both sides of the last join are shuffled and Spark can split a text with very many copies.
     known = stored(known.join(first, "digest", "left"), "known-digests")

@@ -20,6 +20,7 @@ from shoplens.llm.storage import stored
 SHINGLE = 5
 PARTS, BANDS = 64, 16  # numbers of a signature, and the bands of four numbers into which it is cut
 NEIGHBOURS = 3  # of each text in the order of a band, with which it is compared first
+UNNAMED = 7 << 60  # from here on, ids stand for texts whose rows have none
 BLOCK = 64  # texts of a bucket that meet another such block at once
 
 
@@ -227,7 +228,11 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
     weighted Jaccard similarity of their five-word shingles is ``least`` or more.  Returns one row
     per document: doc_id, group_id (the smallest doc_id of its group), group_size and kept.  A
     missing text counts as empty; empty texts are copies of each other.  Of repeated rows one is kept.
+    Rows without a doc_id take part like others; a group of such rows alone has no group_id.  The highest
+    eighth of positive doc_ids, from ``UNNAMED`` on, is reserved for them.
     """
+    unnamed = F.lit(UNNAMED) + F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 60) - 1))
+    docs = docs.select(F.coalesce("doc_id", unnamed).alias("doc_id"), "text")
     signed = stored(docs.select("doc_id", "text").mapInArrow(
         _sign, "doc_id bigint, whole bigint, size bigint, signature binary, bands array<bigint>"), "signatures")
     # Equal texts are grouped first; one of each stands for all in the search.
@@ -260,5 +265,6 @@ def near_duplicates(docs: DataFrame, least: float = 0.8) -> DataFrame:
         "doc_id", "group_id", F.monotonically_increasing_id().alias("row")), "members")
     sizes = stored(members.groupBy("group_id").agg(
         F.count(F.lit(1)).alias("group_size"), F.min(F.when(F.col("doc_id") == F.col("group_id"), F.col("row"))).alias("first_row")), "group-sizes")
-    return members.join(sizes, "group_id").select("doc_id", "group_id", "group_size",
+    named = [F.when(F.col(name) < UNNAMED, F.col(name)).alias(name) for name in ("doc_id", "group_id")]
+    return members.join(sizes, "group_id").select(*named, "group_size",
                                                   F.coalesce(F.col("row") == F.col("first_row"), F.lit(False)).alias("kept"))

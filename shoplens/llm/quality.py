@@ -78,13 +78,13 @@ def train(texts: pa.Array, labels: list[int], bits: int = BITS, passes: int = 4,
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 6000,
-                  keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+                  keep: Sequence[str] = ("doc_id",), name: str = "score") -> DataFrame:
     """The probability that a text is labelled 1, for every document.
 
     Learns from at most ``most`` rows of ``labels`` (doc_id and a 0/1 column ``label``).  ``docs``
     needs doc_id and text; other columns are ignored.  A missing or empty text scores by the
     constant alone.  Without labelled rows every score is 0.5.  Returns the columns ``keep`` of every
-    row and its score.
+    row, repeated ones too, and its score under ``name``, which ``keep`` must not hold.
     """
     texts, known = labelled_texts(docs, labels, label, most)
     table, constant = train(texts, known) if known else (np.zeros(1 << BITS, "f4"), 0.0)
@@ -97,8 +97,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
                 grams, bounds = ngrams(texts[part])
                 logits = _means(shared.value[grams].sum(axis=1, dtype="f8"), bounds) + constant
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(name)[part] for name in keep), pa.array(1 / (1 + np.exp(-np.clip(logits, -500, 500))))],
-                    [*keep, "score"])
+                    [*(batch.column(column)[part] for column in keep), pa.array(1 / (1 + np.exp(-np.clip(logits, -500, 500))))],
+                    [*keep, name])
 
-    schema = StructType(docs.select(*keep).schema.fields).add("score", DoubleType())
+    schema = StructType(docs.select(*keep).schema.fields).add(name, DoubleType())
     return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(score, schema)

@@ -23,7 +23,8 @@ def test_stages_choose_rows_not_ids(spark):
                                             (902, missing[1][1]), (None, near), (901, near + " end"), (901, near + " end")]
     folder = work_folder(spark, "test-tables")
     spark.createDataFrame([(i, 1 - i % 2) for i in range(300)], "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
-    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id bigint, text string, lang string, source string")
+    docs = spark.createDataFrame([(i, t, "en", "s", "x") for i, t in rows],  # score is a column of the table
+                                 "doc_id bigint, text string, lang string, source string, score string")
 
     good = stored(corpus_pipeline.keep_good_texts(spark, docs, folder), "good")
     wanted = [(i, t) for i, t in rows if junk not in t]
