@@ -29,12 +29,13 @@ def _one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop rows whose text the quality classifier rejects, and number the others.
 
-    The column ``row_id`` is added, by which the later stages choose rows.  It is fixed once the
+    The column ``row_id`` is added, or replaced if there is one, by which the later stages choose rows.  It is fixed once the
     result is written, so the next stage must read the written rows.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out(4, 2))
     rows = docs.withColumn("row_id", F.monotonically_increasing_id())
-    return quality.score_quality(rows, labels, keep=rows.columns).where("score >= 0.7").select(rows.columns)
+    free = "_".join(["score", *rows.columns])  # longer than any other name, so it is not taken
+    return quality.score_quality(rows, labels, keep=rows.columns, name=free).where(F.col(f"`{free}`") >= 0.7).select(rows.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
