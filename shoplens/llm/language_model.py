@@ -91,9 +91,9 @@ def _cells(windows: np.ndarray, words: Vocabulary) -> tuple[np.ndarray, np.ndarr
     return pair, fine[:, :-1] * FINE + fine[:, 1:], farther
 
 
-def count_cells(ids: np.ndarray, bounds: np.ndarray, end: int, words: Vocabulary) -> np.ndarray:
-    """How often each cell occurs in the given texts."""
-    total = np.zeros(CELLS, "i8")
+def count_cells(ids: np.ndarray, bounds: np.ndarray, end: int, words: Vocabulary, total: np.ndarray | None = None) -> np.ndarray:
+    """How often each cell occurs in the given texts, added to ``total`` if there is one."""
+    total = np.zeros(CELLS, "i8") if total is None else total
     windows, missing, at = windows_of(ids, bounds, end)
     for first in range(0, len(windows), AT_ONCE):
         part = slice(first, first + AT_ONCE)
