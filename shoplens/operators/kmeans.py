@@ -23,7 +23,6 @@ labels are computed by a Spark expression against a broadcast array of centres.
 
 from __future__ import annotations
 
-import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,6 +39,9 @@ ship_module(__name__)
 # Target number of points per cached partition.
 ROWS_PER_PARTITION = 250_000
 
+# Far more than fits of customers need (tens), also at many millions of points.
+MOST_ITERATIONS = 1_000
+
 
 def _mix(x: np.ndarray) -> np.ndarray:
     """splitmix64 finalizer: a well-spread 64-bit hash of unsigned integers."""
@@ -175,9 +177,13 @@ class BatchKMeans:
             self._seed_step(fits, step)
 
     def lloyd(self, fits: list[Fit], max_iter: int | None = None) -> list[Fit]:
-        """Lloyd iterations until no assignment changes, or up to ``max_iter`` of them."""
+        """Lloyd iterations until no assignment changes, or up to ``max_iter`` of them.
+
+        Without ``max_iter``, fits that still change after MOST_ITERATIONS raise an error: rounding
+        can make a point swing between two centres for ever.
+        """
         dim = self.dim
-        for _ in itertools.count() if max_iter is None else range(max_iter):
+        for _ in range(MOST_ITERATIONS if max_iter is None else max_iter):
             active = [(j, f) for j, f in enumerate(fits) if not f.converged]
             if not active:
                 break
@@ -226,6 +232,8 @@ class BatchKMeans:
                     f.converged = True
                 else:
                     f.centres = new_centres
+        if max_iter is None and not all(f.converged for f in fits):
+            raise RuntimeError(f"K-Means did not settle within {MOST_ITERATIONS} iterations")
         return fits
 
     def run(self, fits: list[Fit], max_iter: int | None = None) -> list[Fit]:

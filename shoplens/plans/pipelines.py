@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.operators import cluster_quality, distributions, migration, propensity
 from shoplens.plans.warehouse import Warehouse
-from shoplens.session import cut_lineage
+from shoplens.session import cut_lineage, store
 from shoplens.sources import sinks
 
 WAREHOUSE_TABLES = (
@@ -73,48 +73,54 @@ def run_query(spark: SparkSession, tables: dict[str, DataFrame], sql: str, param
     return spark.sql(sql, args=params)
 
 
+def stacked(parts: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all tables below each other: the name of the table and the row as JSON, missing values included."""
+    rows = [table.select(F.lit(name).alias("part"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("result"))
+            for name, table in parts.items()]
+    return reduce(DataFrame.union, rows)
+
+
 def segmentation_study(spark: SparkSession, wh: Warehouse, seed: int = 42, stability_seeds=tuple(range(20)),
                        out: str | None = None) -> DataFrame:
     """Diagnostics, choice of k, cluster quality, stability, profiles and projection.
 
-    All K-Means fits share one cached point set.  With ``out`` every part is
-    written as its own table; the returned frame is the per-k comparison with the
-    stability and closest-centre columns attached.
+    All K-Means fits share one cached point set.  Returns every row of every part
+    (part, result); with ``out`` each part is also written as its own table.
     """
     from shoplens.operators import segmentation
 
     rfm = cut_lineage(segmentation.rfm_features(wh.mart_customer))
-    scaled = segmentation.standardize_rfm(rfm)
+    scaled = cut_lineage(segmentation.standardize_rfm(rfm))
     clusters = segmentation.RfmClusters(scaled)
     try:
         fits = clusters.fit(range(2, 11), [seed])
-        labels = clusters.labelled_points(fits).drop("seed").persist()
+        labels = store(clusters.labelled_points(fits).drop("seed"), "study-labels")
         sample = cluster_quality.silhouette_sample(scaled)
-        sil = cluster_quality.silhouette_scores(sample, labels).persist()
-        per_k = cluster_quality.evaluate_k(labels, scaled, sil)
+        sil = store(cluster_quality.silhouette_scores(sample, labels), "study-silhouettes")
         small = labels.where(F.col("k") <= 5)
         stab_fits = clusters.fit((2, 3), stability_seeds)
         runs = {k: [stab_fits[(k, s)].last_used for s in stability_seeds] for k in (2, 3)}
         ari = cluster_quality.adjusted_rand_pairs(clusters.engine.label_arrays(runs), len(stability_seeds))
-        stability = cluster_quality.cluster_stability(ari, len(stability_seeds))
-        closest = cluster_quality.closest_centroids(cluster_quality.centres_table(small))
+        names = segmentation.segment_names(fits[(3, seed)].last_used)
+        named = F.create_map(*[F.lit(x) for pair in sorted(names.items()) for x in pair])[F.col("cluster_id")]
+        segments = labels.where("k = 3").select("customer_id", named.alias("segment_name"))
         parts = {
             "distribution_diagnostics": distributions.distribution_diagnostics(rfm, ["recency", "frequency",
                                                                                  "monetary"]),
             "skew_comparison": distributions.skew_comparison(rfm),
-            "evaluate_k": per_k,
+            "evaluate_k": cluster_quality.evaluate_k(labels, scaled, sil),
             "cluster_shares": cluster_quality.cluster_shares(small),
             "silhouette_summary": cluster_quality.silhouette_summary(sil.where(F.col("k") <= 5)),
             "cluster_profile": cluster_quality.cluster_profile(small, rfm),
-            "closest_centroids": closest,
+            "closest_centroids": cluster_quality.closest_centroids(cluster_quality.centres_table(small)),
             "cluster_crosswalk": cluster_quality.cluster_crosswalk(small),
-            "cluster_stability": stability,
+            "cluster_stability": cluster_quality.cluster_stability(ari, len(stability_seeds)),
+            "pca_projection": cluster_quality.pca_projection(scaled, segments),
         }
         if out:
             sinks.write_tables(parts, out)
-        summary = (per_k.join(stability.select("k", "ari_mean", "ari_min"), "k", "left")
-                   .join(closest.select("k", "centroid_distance_scaled"), "k", "left"))
-        return spark.createDataFrame(summary.collect(), summary.schema)
+            parts = sinks.read_tables(spark, out)
+        return store(stacked(parts), "segmentation-study")
     finally:
         clusters.release()
 
@@ -122,34 +128,24 @@ def segmentation_study(spark: SparkSession, wh: Warehouse, seed: int = 42, stabi
 def migration_study(spark: SparkSession, m, out: str | None = None) -> DataFrame:
     """Yearly segments, transitions, candidates, feature tests and the upgrade model.
 
-    ``m`` is the shared migration context of one folder.  Returns a long summary
-    (section, name, value) of the headline numbers; with ``out`` every part is
-    written as its own table.
+    ``m`` is the shared migration context of one folder.  Returns every row of every
+    part (part, result); with ``out`` each part is also written as its own table.
     """
-    rates = migration.migration_rates(m.transitions)
     candidates = migration.migration_candidates(m.transitions, m.benchmarks)
     model, scores, _ = m.model
-    report = propensity.classifier_report(model, scores)
     parts = {
+        "yearly_segments": m.panel,
         "annual_segment_share": migration.annual_segment_share(m.panel),
+        "transitions": m.transitions,
         "migration_matrix": migration.migration_matrix(m.transitions),
-        "migration_rates": rates,
+        "migration_rates": migration.migration_rates(m.transitions),
+        "migration_candidates": candidates,
         "candidate_counts": migration.candidate_counts(candidates, m.transitions),
         "compare_features": m.compared,
-        "classifier_report": report,
+        "classifier_report": propensity.classifier_report(model, scores),
         "coefficient_report": propensity.coefficient_report(spark, model),
     }
     if out:
         sinks.write_tables(parts, out)
-    summary = [
-        rates.select(F.lit("upgrade_rate_pct").alias("section"),
-                     F.concat_ws("-", F.col("previous_year").cast("string"), F.col("year").cast("string"))
-                     .alias("name"), F.col("upgrade_rate_pct").alias("value")),
-        m.compared.where("is_top").select(F.lit("top_effect").alias("section"), F.col("feature").alias("name"),
-                                          F.col("effect_size").alias("value")),
-        report.select(F.lit("model").alias("section"), F.lit("roc_auc").alias("name"),
-                      F.col("roc_auc").alias("value")),
-        report.select(F.lit("model").alias("section"), F.lit("average_precision").alias("name"),
-                      F.col("average_precision").alias("value")),
-    ]
-    return reduce(DataFrame.unionByName, summary)
+        parts = sinks.read_tables(spark, out)
+    return stacked(parts)
