@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.operators import cluster_quality, propensity, segmentation
+from shoplens.operators import cluster_quality, kmeans, propensity, segmentation
 from shoplens.operators.drivers import GROUP_A, GROUP_B
 
 
@@ -195,3 +195,10 @@ def test_intervention_candidates_are_ranked_from_the_threshold_up(spark):
     order = [(-r["upgrade_probability"], r["customer_id"]) for r in rows]
     assert order == sorted(order)
     assert [tuple(r) for r in summary.collect()] == [(2023, 300, 0.75, pytest.approx(threshold), len(rows))]
+
+
+def test_points_of_a_small_shop_are_shared_between_tasks(spark):
+    points = spark.range(20_000).select("id", (F.col("id") % 7).cast("double").alias("x"))
+    engine = kmeans.BatchKMeans(points, "id", ["x"])
+    assert engine.blocks.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 20_000 // kmeans.ROWS_PER_TASK)
+    engine.release()
