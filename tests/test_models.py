@@ -202,3 +202,10 @@ def test_points_of_a_small_shop_are_shared_between_tasks(spark):
     engine = kmeans.BatchKMeans(points, "id", ["x"])
     assert engine.blocks.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 20_000 // kmeans.ROWS_PER_TASK)
     engine.release()
+
+
+def test_agreement_of_runs_is_computed_once(spark):
+    """Its readers need it several times."""
+    runs = spark.createDataFrame([(2, [0, 1, 0]), (2, [1, 0, 1]), (2, [1, 0, 0])], "k int, labels array<int>")
+    plan = cluster_quality.adjusted_rand_pairs(runs, 3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
