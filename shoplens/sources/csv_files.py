@@ -9,11 +9,12 @@ and doubled quotes); the driver only loops over file names.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from shoplens.session import store
+from shoplens.session import cut_lineage, store
 from shoplens.sources.tables import RAW_SCHEMAS
 
 # Field texts that count as missing when profiling, besides the empty field.
@@ -27,6 +28,9 @@ TABLE_NAME = re.compile(r"^[a-z_][a-z0-9_]*$")
 
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "quote": '"', "mode": "FAILFAST"}
 
+# A line that ends within a quoted field, given that it begins a record.
+OPEN_FIELD = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+\z'
+
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int]]:
     """(file name, full path, size in bytes) of every ``*.csv`` directly in ``folder``,
@@ -45,8 +49,25 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[tuple[str, str, int
 
 
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file with header, every column as text (empty fields are NULL)."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    """A CSV file with header, every column as text (empty fields are NULL).
+
+    Many tasks can share a file only if each of its lines is a record, which one pass over the lines
+    finds out.  A file with line breaks within fields is read by one task.
+    """
+    whole = spark.read.options(**CSV_OPTIONS).csv(path)
+    line = F.col("value")
+    other = ((F.contains(line, F.lit('"')) & line.rlike(OPEN_FIELD)) | line.rlike(r"^\s*[ \t]\s*\z")
+             | (F.contains(line, F.lit("\r")) & line.rlike(r"\r[\s\S]")))
+    if not whole.columns or spark.read.text(path, lineSep="\n").agg(F.max(other)).first()[0]:
+        return whole
+    return spark.read.schema(whole.schema).options(**{**CSV_OPTIONS, "multiLine": "false"}).csv(path)
+
+
+def read_csv_texts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Every CSV file of a folder as text, by file name; small files don't wait for each other."""
+    files = list_csv_files(spark, folder)
+    with ThreadPoolExecutor(8) as pool:
+        return dict(zip([name for name, _, _ in files], pool.map(lambda f: read_csv_strings(spark, f[1]), files)))
 
 
 def _round_half_up(c: Column, digits: int) -> Column:
@@ -63,60 +84,56 @@ def csv_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("*", _round_half_up(F.col("file_size_bytes") / F.lit(1048576.0), 2).alias("file_size_mb"))
 
 
-# Candidate types for inference, narrowest first.
-_TYPES = (("int", "int"), ("bigint", "bigint"), ("double", "double"), ("date", "date"),
-          ("timestamp", "timestamp"), ("boolean", "boolean"))
+# Candidate types for inference, narrowest first, each with the text that equal values share.
+_TYPES = {"int": "string(try_cast(value as int))", "bigint": "string(try_cast(value as bigint))",
+          "double": "string(try_cast(value as double) + 0.0D)", "date": "string(try_cast(value as date))",
+          "timestamp": "string(unix_micros(try_cast(value as timestamp)))", "boolean": "string(try_cast(value as boolean))"}
 
 
 def _missing(c: str) -> Column:
-    v = F.col(c)
+    v = F.col(f"`{c}`")
     return v.isNull() | (v == "") | v.isin(*NULL_TOKENS)
 
 
-def profile_frame(df: DataFrame, file_name: str) -> DataFrame:
-    """Per column: inferred type, row, missing and distinct counts of one text table."""
-    spark = df.sparkSession
-    cols = df.columns
-    cleaned = df.select(*[F.when(~_missing(c), F.col(c)).alias(c) for c in cols])
-    checks = []
-    for i, c in enumerate(cols):
-        checks.append(F.count(F.col(c)).alias(f"nn{i}"))
-        for t, _ in _TYPES:
-            checks.append(F.count_if(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()).alias(f"bad{i}_{t}"))
-    stats = cleaned.agg(F.count(F.lit(1)).alias("rows"), *checks).first()
-    rows_n = stats["rows"]
-    types = []
-    for i, c in enumerate(cols):
-        chosen = "string"
-        if stats[f"nn{i}"] > 0:
-            for t, _ in _TYPES:
-                if stats[f"bad{i}_{t}"] == 0:
-                    chosen = t
-                    break
-        types.append(chosen)
-    typed = cleaned.select(*[F.col(c).try_cast(t).alias(c) if t != "string" else F.col(c)
-                             for c, t in zip(cols, types)])
-    distinct = typed.agg(*[F.count_distinct(c).alias(f"d{i}") for i, c in enumerate(cols)]).first() if cols else {}
-    out = []
-    for i, (c, t) in enumerate(zip(cols, types)):
-        nn = stats[f"nn{i}"]
-        uniq = distinct[f"d{i}"]
-        out.append((file_name, c, t, rows_n, nn, rows_n - nn, uniq, nn - uniq))
-    res = spark.createDataFrame(out, "file_name string, column_name string, data_type string, row_count bigint, "
-                                     "non_null_count bigint, null_count bigint, unique_count bigint, "
-                                     "duplicate_value_count bigint")
-    pct = F.when(F.col("row_count") == 0, F.lit(0.0)).otherwise(
-        _round_half_up(100.0 * F.col("null_count") / F.col("row_count"), 2))
-    return res.select("file_name", "column_name", "data_type", "row_count", "non_null_count", "null_count",
-                      pct.alias("null_percentage"), "unique_count", "duplicate_value_count")
+def _fields(spark: SparkSession, texts: dict[str, DataFrame]) -> DataFrame:
+    """Every field of the given text tables: table_name, position (from 1) and value, NULL where it is missing."""
+    return reduce(DataFrame.unionAll, [
+        df.select(F.inline(F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(i).alias("position"),
+                                              F.when(~_missing(column), F.col(f"`{column}`")).alias("value"))
+                                     for i, column in enumerate(df.columns, start=1)])))
+        for table, df in texts.items() if df.columns], spark.createDataFrame([], "table_name string, position int, value string"))
+
+
+def _columns(spark: SparkSession, texts: dict[str, DataFrame]) -> DataFrame:
+    return spark.createDataFrame([(table, column, i) for table, df in texts.items() for i, column in enumerate(df.columns, start=1)],
+                                 "table_name string, column_name string, position int")
+
+
+def profile_tables(spark: SparkSession, texts: dict[str, DataFrame]) -> DataFrame:
+    """Per column of the given text tables: inferred type, row, missing and distinct counts.
+
+    All tables are read once, together.  Types are tried on the distinct values, which are counted again
+    as values of the type found.
+    """
+    column = ["table_name", "position"]
+    values = store(_fields(spark, texts).groupBy(*column, "value").agg(F.count(F.lit(1)).alias("n")), "csv-values")
+    found = cut_lineage(values.groupBy(*column).agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+        *[F.min(F.when(F.col("value").isNotNull(), F.expr(text).isNotNull())).alias(t) for t, text in _TYPES.items()])
+        .select(*column, "row_count", "filled", F.coalesce(*[F.when(F.col(t), F.lit(t)) for t in _TYPES], F.lit("string")).alias("data_type")))
+    typed = F.coalesce(*[F.when(F.col("data_type") == t, F.expr(text)) for t, text in _TYPES.items()], F.col("value"))
+    distinct = (values.where("value is not null").join(F.broadcast(found.select(*column, "data_type")), column)
+                .select(*column, typed.alias("value")).distinct().groupBy(*column).agg(F.count(F.lit(1)).alias("distinct")))
+    rows, filled, unique = (F.coalesce(c, F.lit(0)) for c in ("row_count", "filled", "distinct"))
+    pct = F.when(rows == 0, F.lit(0.0)).otherwise(_round_half_up(100.0 * (rows - filled) / rows, 2))
+    return cut_lineage(_columns(spark, texts).join(found, column, "left").join(distinct, column, "left").orderBy(*column).select(
+        F.col("table_name").alias("file_name"), "column_name", F.coalesce("data_type", F.lit("string")).alias("data_type"),
+        rows.alias("row_count"), filled.alias("non_null_count"), (rows - filled).alias("null_count"),
+        pct.alias("null_percentage"), unique.alias("unique_count"), (filled - unique).alias("duplicate_value_count")))
 
 
 def csv_column_profile(spark: SparkSession, folder: str) -> DataFrame:
-    parts = [profile_frame(read_csv_strings(spark, path), name) for name, path, _ in list_csv_files(spark, folder)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return profile_tables(spark, read_csv_texts(spark, folder))
 
 
 DATE_FORMAT = "yyyy-MM-dd"
@@ -204,18 +221,12 @@ def infer_columns(texts: dict[str, DataFrame]) -> DataFrame:
     neither the order of the rows nor how files are cut matters.  Returns table_name, column_name,
     position (from 1), data_type, value_count (fields that aren't missing) and value_sum (of numbers).
     """
-    names = [(table, column, i) for table, df in texts.items() for i, column in enumerate(df.columns, start=1)]
     spark = next(iter(texts.values())).sparkSession
-    values = reduce(DataFrame.unionAll, [
-        df.select(F.inline(F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(i).alias("position"),
-                                              F.when(~_missing(f"`{column}`"), F.col(f"`{column}`")).alias("value"))
-                                     for i, column in enumerate(df.columns, start=1)]))) for table, df in texts.items()])
-    found = values.where("value is not null").groupBy("table_name", "position").agg(
+    found = _fields(spark, texts).where("value is not null").groupBy("table_name", "position").agg(
         F.count(F.lit(1)).alias("value_count"), F.sum(F.expr("try_cast(value as double)")).alias("total"),
         *[F.min(F.expr(f"coalesce({fits}, false)")).alias(name) for name, fits in COLUMN_TYPES.items()])
     data_type = F.coalesce(*[F.when(F.col(name), F.lit(name)) for name in COLUMN_TYPES], F.lit("string"))
-    columns = spark.createDataFrame(names, "table_name string, column_name string, position int")
-    return columns.join(found, ["table_name", "position"], "left").select(
+    return _columns(spark, texts).join(found, ["table_name", "position"], "left").select(
         "table_name", "column_name", "position", data_type.alias("data_type"), F.coalesce("value_count", F.lit(0)).alias("value_count"),
         F.when(data_type.isin("bigint", "double"), F.col("total")).alias("value_sum"))
 
@@ -226,9 +237,9 @@ def read_csv_tables(spark: SparkSession, folder: str) -> tuple[dict[str, DataFra
     Missing fields are NULL.  A missing folder or one without CSV files is an error.  The report is one
     row per column of all files; it is computed once and decides the types.
     """
-    texts = {name.removesuffix(".csv"): read_csv_strings(spark, path) for name, path, _ in list_csv_files(spark, folder)}
+    texts = {name.removesuffix(".csv"): df for name, df in read_csv_texts(spark, folder).items()}
     report = store(infer_columns(texts), "csv-columns")
     types = {(row["table_name"], row["position"]): row["data_type"] for row in report.collect()}
-    tables = {name: df.select(*[F.when(~_missing(f"`{column}`"), F.col(f"`{column}`")).cast(types[name, i]).alias(column)
+    tables = {name: df.select(*[F.when(~_missing(column), F.col(f"`{column}`")).cast(types[name, i]).alias(column)
                                 for i, column in enumerate(df.columns, start=1)]) for name, df in texts.items()}
     return tables, report
