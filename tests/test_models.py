@@ -39,6 +39,17 @@ def test_kmeans_recovers_planted_clusters(planted):
         assert ((p - c) ** 2).sum() <= ((all_centres - p) ** 2).sum(axis=1).min() + 1e-12
 
 
+def test_nearest_centre_equals_a_loop_over_points():
+    """With ties, which go to the lower number, and with missing coordinates, which add nothing."""
+    noise = np.random.default_rng(5)
+    x, centres = noise.integers(-3, 4, (500, 3)).astype(float), noise.integers(-3, 4, (9, 3)).astype(float)
+    x[noise.random(x.shape) < 0.1] = np.nan
+    found, distance = kmeans._nearest(x, centres)
+    for point, i, d in zip(x, found, distance):
+        every = [sum((a - b) ** 2 for a, b in zip(point, c) if not math.isnan(a)) for c in centres]
+        assert (i, d) == (every.index(min(every)), min(every))
+
+
 def test_lloyd_is_reproducible(planted):
     a = segmentation.lloyd_segments(planted.drop("truth")).orderBy("customer_id").collect()
     b = segmentation.lloyd_segments(planted.drop("truth")).orderBy("customer_id").collect()
