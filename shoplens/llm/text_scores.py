@@ -16,16 +16,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shoplens.llm.encoding import encoder_for, forget_words, split_words, text_slices
-from shoplens.llm.language_model import CELLS, CONTEXT, HEADWAY, Adam, AttentionModel, Vocabulary, count_cells, windows_of
+from shoplens.llm.language_model import CELLS, Adam, AttentionModel, Vocabulary, count_cells, windows_of
 from shoplens.llm.storage import stored
 
 SLICE_SCHEMA = ("slice bigint, doc_ids array<bigint>, learn array<boolean>, bounds binary, codes binary, "
                 "words binary, ids binary, sizes binary")
 PACKED = ("codes", "words", "ids", "sizes")  # compressed, because slices travel whole
 
-STEPS = 40  # gradient steps, each with its own part of the windows that the attention learns from
-EVERY = 64  # one window in so many of every slice is learned from
-
+STEPS = 40  # gradient steps per slice, each with its own part of the slice's windows
 
 SLICE_BYTES = 4_000_000  # of text in a slice; its arrays take some thirty times as much
 
@@ -114,30 +112,45 @@ def _summed(slices: DataFrame, count, size: int, most: int) -> np.ndarray:
     return total
 
 
-def _drawn(slices: DataFrame, end: int) -> DataFrame:
-    """One window in EVERY of each slice's training text, in blocks for STEPS gradient steps."""
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fitted(slices: DataFrame, end: int, model: AttentionModel) -> np.ndarray:
+    """Queries, keys and biases after gradient steps over every window of the training text.
+
+    Each task starts from the same values and learns from its own slices, one after another.  The
+    mean of what the tasks arrive at, weighted by the subwords each has seen, is the result.
+    """
+    counted, start = slices.sparkSession.sparkContext.broadcast(model), model.learned
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
+        own, adam, now, seen, number = counted.value, Adam(len(start)), start, 0, 0
+        rate = adam.rate
         for batch in batches:
             for row in _rows(batch):
                 windows, missing, at = windows_of(*_learning(row, end), end)
-                noise = np.random.default_rng(row["slice"] % (1 << 31))
-                chosen = noise.permutation(len(windows))[:-(-len(windows) // EVERY)]
-                blocks = [part for part in np.array_split(chosen, STEPS) if len(part)]
-                steps = noise.permutation(STEPS)[:len(blocks)]
-                data = [[x[part].tobytes() for part in blocks] for x in (windows.astype("i4"), missing, at >= 0)]
-                yield pa.RecordBatch.from_arrays([pa.array(steps.astype("i4")), *(pa.array(x, pa.binary()) for x in data)],
-                                                 ["step", "windows", "missing", "real"])
-
-    return stored(slices.select("slice", "learn", "bounds", "codes", "ids", "sizes").mapInArrow(
-        draw, "step int, windows binary, missing binary, real binary"), "learning-windows")
+                if not len(windows):
+                    continue
+                number += 1
+                adam.rate = rate / number ** 0.5  # smaller steps the more is known
+                order = np.random.default_rng(row["slice"]).permutation(len(windows))
+                for part in np.array_split(order, min(STEPS, len(order))):
+                    own.learned = now
+                    total = own.gradient(windows[part], missing[part], at[part] >= 0)
+                    now = now - adam.change(total[:-1] / total[-1])
+                    seen += int(total[-1])
+        if seen:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(now) + 1)), pa.array(np.append(now, 1.0) * seen)], ["cell", "value"])
+
+    sums = (slices.select("slice", "learn", "bounds", "codes", "ids", "sizes").mapInArrow(learn, "cell bigint, value double")
+            .groupBy("cell").agg(F.sum("value").alias("value")).toArrow())
+    counted.unpersist()
+    values = sums.column("value").to_numpy()[np.argsort(sums.column("cell").to_numpy())]
+    return values[:-1] / values[-1] if len(values) else start
 
 
 def train_model(slices: DataFrame, end: int) -> AttentionModel:
     """Count subwords and their contexts over all training text, then fit the attention.
 
-    The counts cover every training document.  Queries, keys and biases, some thousand numbers, are
-    fitted on a fixed part of the windows of every slice, so what they learn from grows with the text.
-    Tasks compute the gradients of a step, Spark adds them up.
+    Both read every training document whole.
     """
     context = slices.sparkSession.sparkContext
     tasks = context.defaultParallelism
@@ -149,28 +162,7 @@ def train_model(slices: DataFrame, end: int) -> AttentionModel:
     shared = context.broadcast(words)
     model = AttentionModel(words, _summed(
         slices, lambda row, total: count_cells(*_learning(row, end), end, shared.value, total), CELLS, tasks))
-    drawn, counted = _drawn(slices, end), context.broadcast(model)
-    adam = Adam(len(model.learned))
-    for step in range(STEPS):
-        now = model.learned
-
-        def gradients(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, total = counted.value, np.zeros(len(now) + 1)
-            own.learned = now
-            for batch in batches:
-                for windows, missing, real in zip(*(column.to_pylist() for column in batch.columns)):
-                    total += own.gradient(np.frombuffer(windows, "i4").reshape(-1, CONTEXT + 1), np.frombuffer(missing, "?").reshape(-1, CONTEXT),
-                                          np.frombuffer(real, "?").reshape(-1, HEADWAY))
-            at = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "value"])
-
-        sums = (drawn.where(F.col("step") == step).select("windows", "missing", "real").mapInArrow(gradients, "cell bigint, value double")
-                .groupBy("cell").agg(F.sum("value").alias("value")).toArrow())
-        total = np.zeros(len(now) + 1)
-        total[sums.column("cell").to_numpy()] = sums.column("value").to_numpy()
-        if total[-1]:
-            model.learned = now - adam.change(total[:-1] / total[-1])
-    counted.unpersist()
+    model.learned = _fitted(slices, end, model)
     model.settle()
     return model
 
@@ -209,6 +201,7 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer: str) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(train_model(slices, end))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         rest = np.log10(tokens + 0.5 * (distinct + 1))
         for batch in batches:
             for row in _rows(batch):

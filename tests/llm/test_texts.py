@@ -322,6 +322,28 @@ def test_text_scores_against_plain_counts(docs, texts, nothing):
     assert text_scores.score_texts(nothing, F.lit(True), tokenizer_file()).count() == 0
 
 
+class CountingModel(language_model.AttentionModel):
+    """Counts the subwords that the attention learns from."""
+
+    def gradient(self, windows, missing, real):
+        self.seen.add(int(real.sum()))
+        return super().gradient(windows, missing, real)
+
+
+def test_attention_learns_from_every_training_subword(spark, docs, monkeypatch):
+    seen, counted = spark.sparkContext.accumulator(0), []
+
+    def model(words, cells):
+        made = CountingModel(words, cells)
+        made.seen = seen
+        counted.append(int(made.totals[1].sum()))
+        return made
+
+    monkeypatch.setattr(text_scores, "AttentionModel", model)
+    text_scores.score_texts(docs, F.col("doc_id") % 3 != 0, tokenizer_file())
+    assert counted == [seen.value] and seen.value > 1000
+
+
 def test_chances_of_all_subwords_sum_to_one():
     ids, end = np.random.default_rng(4).integers(0, 300, 4000), 400
     bounds = np.array([0, 1500, 1500, 4000])
