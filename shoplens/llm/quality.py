@@ -19,6 +19,7 @@ from shoplens.llm.hashing import word_hashes
 from shoplens.llm.labelled import labelled_texts
 
 BITS = 20
+TRAINING_BYTES = 1_000_000  # of text turned into n-grams at a time, whose arrays take some thirty times as much
 _SAME = np.uint64(0x9E3779B97F4A7C15)  # stands for a word that repeats one of the two before it
 
 
@@ -55,13 +56,14 @@ def train(texts: pa.Array, labels: list[int], bits: int = BITS, passes: int = 4,
 
     A text's value of an n-gram is its share of the text times ``scale``.
     """
-    grams, bounds = ngrams(texts, bits)
     size = (1 << bits) + 1  # the last one is the constant
     z, n = np.zeros(size), np.zeros(size)
     rows = []
-    for first, last in zip(bounds[:-1], bounds[1:]):
-        index, count = np.unique(grams[first:last], return_counts=True)
-        rows.append((np.append(index.astype("i8"), size - 1), np.append(count * (scale / max(1, last - first)), 1.0)))
+    for part in text_slices(texts, TRAINING_BYTES):
+        grams, bounds = ngrams(texts[part], bits)
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            index, count = np.unique(grams[first:last], return_counts=True)
+            rows.append((np.append(index.astype("i8"), size - 1), np.append(count * (scale / max(1, last - first)), 1.0)))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) <= l1, 0, -(z - np.sign(z) * l1) / ((1 + np.sqrt(n)) / rate + l2))

@@ -392,3 +392,18 @@ def test_batched_attention_equals_a_loop_over_single_subwords():
             total = sum(math.exp(x) for x in odds.values())
             wanted = sum(math.exp(odds[back]) / total * values[back] for back in odds)
             assert math.isclose(found[i], math.log10(wanted), rel_tol=1e-3), (i, first)
+
+
+def test_quality_training_turns_texts_into_ngrams_piece_by_piece(monkeypatch):
+    """The arrays of all training texts together would take most of the memory, and where texts are cut doesn't matter."""
+    rng = random.Random(11)
+    made = pa.array([sentence(rng, 60) for _ in range(50)])
+    marks = [i % 2 for i in range(50)]
+    sizes = []
+    ngrams = quality.ngrams
+    monkeypatch.setattr(quality, "ngrams", lambda texts, bits: sizes.append(len(texts)) or ngrams(texts, bits))
+    whole, constant = quality.train(made, marks)
+    monkeypatch.setattr(quality, "TRAINING_BYTES", 2_000)
+    weights, other = quality.train(made, marks)
+    assert sizes[0] == 50 and len(sizes) > 10 and max(sizes[1:]) < 10
+    assert np.array_equal(weights, whole) and other == constant and np.any(whole)
