@@ -205,27 +205,35 @@ def load_raw(spark: SparkSession, csv_folder: str, target_root: str) -> DataFram
     return counts
 
 
-# SQL conditions on a text ``value``: a column gets the first type that fits all its values, else string.
-COLUMN_TYPES = {
-    "bigint": "value rlike '^[+-]?[0-9]+$' and try_cast(value as bigint) is not null",
-    "double": "value rlike '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'",
-    "boolean": "lower(value) in ('true', 'false')",
-    "date": "value rlike '^[0-9]{4}-[0-9]{2}-[0-9]{2}$' and try_cast(value as date) is not null",
-}
+# What a column may be, each with the least and the greatest kind of its values.
+COLUMN_TYPES = {"bigint": (0, 0), "double": (0, 1), "boolean": (2, 2), "date": (3, 3)}
+
+# The kind of a text ``value``: 0 whole number, 1 other number, 2 boolean, 3 date, 4 anything else.  A cast that fails
+# is far slower than a pattern, so values are cast only once they look right.
+VALUE_KIND = r"""CASE
+    WHEN ascii(value) BETWEEN 43 AND 57 THEN CASE
+        WHEN value RLIKE r'^[+-]?[0-9]+\z' THEN if(length(value) <= 18 OR try_cast(value AS bigint) IS NOT NULL, 0, 1)
+        WHEN value RLIKE r'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z' THEN 1
+        WHEN length(value) = 10 AND value RLIKE r'^[0-9]{4}-[0-9]{2}-[0-9]{2}\z' AND try_cast(value AS date) IS NOT NULL THEN 3
+        ELSE 4 END
+    WHEN length(value) IN (4, 5) AND lower(value) IN ('true', 'false') THEN 2
+    ELSE 4 END"""
 
 
 def infer_columns(texts: dict[str, DataFrame]) -> DataFrame:
     """The type of every column of the given text tables, from all values in one aggregation.
 
-    What a task finds about a column is a handful of flags and sums, which are merged across tasks, so
+    What a task finds about a column is a handful of bounds and sums, which are merged across tasks, so
     neither the order of the rows nor how files are cut matters.  Returns table_name, column_name,
     position (from 1), data_type, value_count (fields that aren't missing) and value_sum (of numbers).
     """
     spark = next(iter(texts.values())).sparkSession
-    found = _fields(spark, texts).where("value is not null").groupBy("table_name", "position").agg(
-        F.count(F.lit(1)).alias("value_count"), F.sum(F.expr("try_cast(value as double)")).alias("total"),
-        *[F.min(F.expr(f"coalesce({fits}, false)")).alias(name) for name, fits in COLUMN_TYPES.items()])
-    data_type = F.coalesce(*[F.when(F.col(name), F.lit(name)) for name in COLUMN_TYPES], F.lit("string"))
+    values = _fields(spark, texts).where("value is not null").withColumn("kind", F.expr(VALUE_KIND))
+    found = values.groupBy("table_name", "position").agg(
+        F.count(F.lit(1)).alias("value_count"), F.sum(F.expr("if(kind <= 1, try_cast(value as double), null)")).alias("total"),
+        F.min("kind").alias("least"), F.max("kind").alias("greatest"))
+    data_type = F.coalesce(*[F.when((F.col("least") >= least) & (F.col("greatest") <= greatest), F.lit(name))
+                             for name, (least, greatest) in COLUMN_TYPES.items()], F.lit("string"))
     return _columns(spark, texts).join(found, ["table_name", "position"], "left").select(
         "table_name", "column_name", "position", data_type.alias("data_type"), F.coalesce("value_count", F.lit(0)).alias("value_count"),
         F.when(data_type.isin("bigint", "double"), F.col("total")).alias("value_sum"))

@@ -40,3 +40,17 @@ def test_profile_counts_typed_values(spark, tmp_path):
         ("a.csv", "n"): ("int", 4, 3, 1, 25.0, 2, 1), ("a.csv", "x"): ("double", 4, 4, 0, 0.0, 2, 2),
         ("a.csv", "d"): ("date", 4, 3, 1, 25.0, 2, 1), ("a.csv", "s"): ("string", 4, 3, 1, 25.0, 3, 0),
         ("b.csv", "only"): ("string", 0, 0, 0, 0.0, 0, 0)}
+
+
+def test_column_types_follow_from_all_values(spark, tmp_path):
+    """Made-up columns at the edges of each type; a line break after digits makes a text of them."""
+    columns = {"whole": ("7", "-9223372036854775808", "+5"), "large": ("7", "9223372036854775808", "1"), "number": ("1", ".5", "2.e3"),
+               "flag": ("true", "FALSE", ""), "day": ("2020-02-29", "2021-01-01", "NA"), "no_day": ("2020-02-29", "2021-02-29", ""),
+               "mixed": ("1", "true", ""), "suffix": ("1", "2d", ""), "broken": ("1", '"2\n"', ""), "missing": ("", "NA", "null")}
+    (tmp_path / "a.csv").write_text("\n".join(",".join(row) for row in [columns, *zip(*columns.values())]) + "\n")
+    report = csv_files.infer_columns(csv_files.read_csv_texts(spark, str(tmp_path)))
+    found = {r.column_name: (r.data_type, r.value_count, r.value_sum) for r in report.collect()}
+    assert found == {
+        "whole": ("bigint", 3, -9223372036854775796.0), "large": ("double", 3, 9223372036854775816.0), "number": ("double", 3, 2001.5),
+        "flag": ("boolean", 2, None), "day": ("date", 2, None), "no_day": ("string", 2, None), "mixed": ("string", 2, None),
+        "suffix": ("string", 2, None), "broken": ("string", 2, None), "missing": ("string", 0, None)}
