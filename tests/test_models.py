@@ -220,3 +220,23 @@ def test_agreement_of_runs_is_computed_once(spark):
     runs = spark.createDataFrame([(2, [0, 1, 0]), (2, [1, 0, 1]), (2, [1, 0, 0])], "k int, labels array<int>")
     plan = cluster_quality.adjusted_rand_pairs(runs, 3)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "Aggregate" not in plan
+
+
+def test_joint_passes_find_the_clusters_of_plain_iterations(spark):
+    """Ties, missing values and fits of several sizes included."""
+    noise = np.random.default_rng(3)
+    rows = [(i, *[None if i % 11 == j else float(v) for j, v in enumerate(p)]) for i, p in enumerate(noise.normal(size=(600, 3)).round(2))]
+    engine = kmeans.BatchKMeans(spark.createDataFrame(rows, "id long, a double, b double, c double"), "id", ["a", "b", "c"])
+
+    def fits():
+        return [kmeans.Fit(key=(k, s), k=k, salt=31 * k + s) for k in (1, 2, 5) for s in range(3)]
+    plain, joint = fits(), fits()
+    engine.seed_plus_plus(plain)
+    engine.lloyd(plain)
+    engine.seed_plus_plus(joint)
+    engine.approach(joint)
+    engine.lloyd(joint)
+    for a, b in zip(plain, joint):
+        assert np.array_equal(a.last_used, b.last_used) and a.inertia == b.inertia
+        assert b.iterations == a.iterations + 2  # only two passes are left to plain distances
+    engine.release()
